@@ -41,7 +41,8 @@ def classify_messages(raw: DataFrame, fields: Sequence[str] | None = None) -> Da
     ``reject_reason`` (null for rows that decode). A field that is absent,
     null or of the wrong type becomes null without rejecting the row; only a
     value that is not a complete UTF-8 JSON object ('malformed') or a missing
-    or invalid timestamp ('bad_timestamp') rejects it. Broker columns are kept.
+    or invalid timestamp ('bad_timestamp') rejects it. The broker ``partition``
+    and ``offset`` are kept when present.
     """
     names = list(fields) if fields is not None else list(MESSAGE_FIELD_NAMES)
     schema = _parse_schema(names)
@@ -60,7 +61,7 @@ def classify_messages(raw: DataFrame, fields: Sequence[str] | None = None) -> Da
         "reject_reason",
         F.when(malformed, F.lit(MALFORMED)).when(F.col("event_time").isNull(), F.lit(BAD_TIMESTAMP)),
     )
-    keep = [c for c in raw.columns]
+    keep = [c for c in ("partition", "offset") if c in raw.columns]
     return df.select(*keep, *[F.col(f"_m.{n}").alias(n) for n in names], "_raw", "event_time", "reject_reason")
 
 
