@@ -17,11 +17,11 @@ from rhythmlake.functions.scalar import utc_date
 from rhythmlake.session import run_dir, use_utc
 from rhythmlake.sinks.tables import overwrite_partitions
 from rhythmlake.sources.messages import decode_messages, rejected_messages as _rejected
-from rhythmlake.sources.tables import read_table
+from rhythmlake.sources.tables import read_table, spread
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "messages").select("value", "partition", "offset")
+    return spread(read_table(spark, tables, "messages").select("value", "partition", "offset"))
 
 
 def message_decode(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,7 +48,11 @@ def classify_messages(raw: DataFrame, fields: Sequence[str] | None = None) -> Da
     schema = _parse_schema(names)
     text = raw["value"].cast("string")
     parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    df = raw.withColumn("_raw", text).withColumn("_m", parsed)
+    keep = [c for c in ("partition", "offset") if c in raw.columns]
+    # Parse once: exploding a one-element array materialises the parsed struct,
+    # so filters on it are not pushed below the parse (which would repeat it).
+    once = F.explode(F.array(F.struct(text.alias("_raw"), parsed.alias("_m")))).alias("_p")
+    df = raw.select(*keep, once).select(*keep, "_p._raw", "_p._m")
     # A corrupt-record marker also appears when only a field has the wrong type;
     # a schema-free parse tells the two apart, and runs only for marked rows.
     not_object = F.when(
@@ -61,7 +65,6 @@ def classify_messages(raw: DataFrame, fields: Sequence[str] | None = None) -> Da
         "reject_reason",
         F.when(malformed, F.lit(MALFORMED)).when(F.col("event_time").isNull(), F.lit(BAD_TIMESTAMP)),
     )
-    keep = [c for c in ("partition", "offset") if c in raw.columns]
     return df.select(*keep, *[F.col(f"_m.{n}").alias(n) for n in names], "_raw", "event_time", "reject_reason")
 
 
