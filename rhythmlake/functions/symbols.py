@@ -1,4 +1,4 @@
-"""Beat-annotation symbol tables (MIT-BIH style single-character codes).
+"""Beat-annotation symbol tables (the standard single-character beat codes).
 
 These values must stay exactly as written: they decide labels, flags and rule
 matches downstream.
