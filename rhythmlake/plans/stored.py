@@ -81,7 +81,11 @@ def report_day_alerts(spark: SparkSession, tables: str, day: dt.date | str | Non
     alerts = reports.with_report_date(alert_log(spark, tables))
     severe = alerts.where(F.col("severity").isin(*reports.SEVERE))
     if day is not None:
-        picked = severe.where(F.col("report_date") == F.lit(day).cast("date"))
+        d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+        start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+        # The instant range reaches the Parquet scan as pushed filters.
+        in_day = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(start + dt.timedelta(days=1)))
+        picked = severe.where(in_day)
     else:
         first = alerts.agg(F.min("report_date").alias("report_date"))
         picked = severe.join(F.broadcast(first), "report_date", "left_semi")
