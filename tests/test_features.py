@@ -65,3 +65,9 @@ def test_tumbling_counts_every_row_once(spark):
     for size in (7, 30, 60):
         total = window_features(df, WindowSpec(size, size)).agg(F.sum("sample_count")).first()[0]
         assert total == 500
+
+
+def test_sliding_windows_count_each_row_six_times(spark):
+    rows = [(p, BASE_US + i * 777_777, 0.0, "", False) for p in ("A", "B") for i in range(300)]
+    total = window_features(samples(spark, rows)).agg(F.sum("sample_count")).first()[0]
+    assert total == 6 * len(rows)
