@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from rhythmlake.llm.components import connected_components
 from rhythmlake.llm.spans import WHITE, Texts, annotate, binaries, find_words, lists, mix, shingle_hashes, word_hashes
+from rhythmlake.session import shared_dir
 from rhythmlake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -196,6 +197,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest id of the document's group; the document
     that has it is kept.
     """
+    shared_dir(docs.sparkSession)
     fields = T.StructType(
         [
             T.StructField("n_shingles", T.LongType()),
