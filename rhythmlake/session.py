@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,17 +15,22 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``; checkpoints go there too.
 
     Jobs that need scratch space or must cut lineage write there, never to a
-    machine-local temporary folder. It must be set by whoever owns the session.
+    machine-local folder. Only a session that runs on one machine may leave it
+    unset: it then gets a temporary folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return value.rstrip("/")
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="rhythmlake-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
