@@ -6,9 +6,10 @@ signatures are compared batch by batch: it is dropped as soon as the posterior
 probability that its similarity reaches the threshold is below the chosen miss
 probability. The pairs that are left are checked on their full shingle sets.
 
-Only one document of each shingle set takes part, and within a bucket no list of
-all pairs is made. Members are first compared with a few common partners; after
-that only pairs of different groups are left to compare, all of them.
+Only one document of each shingle set takes part, and no list of all pairs is
+made. Members are first compared with one common partner, which joins most of a
+group of copies. After that only pairs of different groups are left to compare;
+they meet in blocks of bounded size, and only the links found are written.
 
 A text with fewer than five words, but not none, is one shingle. Null texts and
 texts without words are linked with nothing. Rows without an id belong to the
@@ -39,8 +40,8 @@ BANDS, BAND_ROWS = 32, 4
 BATCH = 16
 #: A pair is dropped when it reaches the threshold with less than this probability.
 MISS = 1e-6
-#: Rounds in which bucket members are compared with one common partner.
-STAR_ROUNDS = 3
+#: Sets of a cluster that are compared in one task with as many others.
+BLOCK_SETS = 1000
 
 _RANDOM = np.random.default_rng(7)
 _TIMES = _RANDOM.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -119,15 +120,18 @@ def least_matches(similar: float, miss: float, n: int) -> int:
     return n
 
 
+#: Signature values looked at so far, and the matches among them that a pair needs to go on.
+NEEDED = [(n, least_matches(SIMILAR / 100, MISS, n)) for n in range(BATCH, BANDS * BAND_ROWS + 1, BATCH)]
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that no batch of their signatures rules out."""
-    needed = [(n, least_matches(SIMILAR / 100, MISS, n)) for n in range(BATCH, len(_TIMES) + 1, BATCH)]
     for batch in batches:
         one, other = (
             np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, len(_TIMES)) for c in ("signature_a", "signature_b")
         )
         live, equal = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-        for n, least in needed:
+        for n, least in NEEDED:
             equal[live] += (one[live, n - BATCH : n] == other[live, n - BATCH : n]).sum(1)
             live = live[equal[live] >= least]
         yield batch.select(["a", "b"]).take(pa.array(live))
@@ -136,13 +140,8 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets are similar enough."""
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-            one, other = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            both = np.concatenate([one, other])
-            both.sort()
-            common = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * common >= SIMILAR * (len(both) - common))
+        pairs = zip(batch.column("shingles_a"), batch.column("shingles_b"))
+        keep = [_similar(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair)) for pair in pairs]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -163,32 +162,69 @@ def _key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("hash"))
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after links ``a``, ``b`` between them."""
+    roots = connected_components(links)
+    merged = groups.join(roots, groups["group"] == roots["vertex"], "left")
+    return merged.select("content", F.coalesce("root", "group").alias("group")).checkpoint()
+
+
+def _similar(one: np.ndarray, other: np.ndarray) -> bool:
+    both = np.concatenate([one, other])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= SIMILAR * (len(both) - common)
+
+
+def _links_between(rows: pa.Table) -> pa.Table:
+    """Links between the groups of two blocks of sets, or of one block, without those that follow from others."""
+    group, block = rows.column("group").to_numpy(), rows.column("block").to_numpy()
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]
+    signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32).reshape(-1, len(_TIMES))
+    sizes = np.array([len(s) for s in sets])
+    names, current = np.unique(group, return_inverse=True)
+    two = block.min() < block.max()
+    links = []
+    for i in np.flatnonzero(block == block.min()):
+        live = np.flatnonzero((block > block[i]) if two else (np.arange(len(block)) > i))
+        live = live[(current[live] != current[i]) & (100 * np.minimum(sizes[live], sizes[i]) >= SIMILAR * np.maximum(sizes[live], sizes[i]))]
+        equal = np.zeros(len(live), np.int64)
+        for n, least in NEEDED:
+            equal += (signatures[live, n - BATCH : n] == signatures[i, n - BATCH : n]).sum(1)
+            live, equal = live[equal >= least], equal[equal >= least]
+        for j in live:
+            if current[i] != current[j] and _similar(sets[i], sets[j]):
+                links.append((group[i], group[j]))
+                current[current == current[j]] = current[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The group of each set id in ``members`` (``bucket``, ``content``); groups have the id of their smallest set."""
-    groups = members.select("content", F.col("content").alias("group")).distinct().checkpoint()
-    for turn in range(STAR_ROUNDS + 1):
-        open_members = members.join(groups, "content")
-        buckets = open_members.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("content", F.lit(turn)).alias("h"), "content")).alias("hub"))
-        buckets = buckets.groupBy("bucket").agg(F.count("*").alias("groups"), F.max_by("group", "n").alias("main"), F.min(F.struct("hub", "group")).alias("hub"))
-        buckets = buckets.where("groups > 1")
-        if turn < STAR_ROUNDS:
-            # One common partner for each member: that of its buckets which comes first in this round's order.
-            pairs = open_members.join(buckets.select("bucket", "hub"), "bucket").where(F.col("group") != F.col("hub.group"))
-            pairs = pairs.groupBy("content").agg(F.min("hub.hub").alias("hub")).select(F.col("content").alias("a"), F.col("hub.content").alias("b"))
-        else:
-            # All pairs of different groups: one of the two isn't in the bucket's largest group.
-            mixed = open_members.join(buckets.select("bucket", "main"), "bucket")
-            stray = mixed.where(F.col("group") != F.col("main")).select("bucket", F.col("content").alias("a"), F.col("group").alias("group_a"))
-            pairs = stray.join(mixed, "bucket").where(
-                (F.col("group_a") != F.col("group")) & ((F.col("group") == F.col("main")) | (F.col("a") < F.col("content")))
-            )
-            pairs = pairs.select("a", F.col("content").alias("b"))
-        links = _verified(pairs, sets)
-        for side in "ab":
-            links = links.join(groups.select(F.col("content").alias(side), F.col("group").alias(f"group_{side}")), side)
-        roots = connected_components(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-        groups = groups.join(roots, groups["group"] == roots["vertex"], "left").select("content", F.coalesce("root", "group").alias("group")).checkpoint()
-    return groups
+    """The group of each set id in ``members`` (``bucket``, ``content``, ``n``); groups have the id of their smallest set."""
+    partners = members.groupBy("content").agg(F.sum("n").alias("partners"))
+    groups = partners.select("content", F.col("content").alias("group")).checkpoint()
+    # First each member is compared with one partner: of near copies, the text they were made from shares most buckets.
+    ranked = members.select("bucket", "content").join(partners, "content").select("bucket", "content", F.struct("partners", "content").alias("rank"))
+    hubs = ranked.groupBy("bucket").agg(F.max("rank").alias("hub"))
+    pairs = ranked.join(hubs, "bucket").groupBy("content").agg(F.max("hub").alias("hub"))
+    pairs = pairs.select(F.col("content").alias("a"), F.col("hub.content").alias("b")).where("a != b")
+    groups = _merged(groups, _verified(pairs, sets))
+
+    # What is left are buckets with several groups. Sets that such buckets connect form a cluster.
+    open_members = members.select("bucket", "content").join(groups, "content")
+    mixed = open_members.groupBy("bucket").agg(F.min("content").alias("first"), F.min("group").alias("low"), F.max("group").alias("high"))
+    open_members = open_members.join(mixed.where("low != high").select("bucket", "first"), "bucket").select("content", "group", "first").distinct().checkpoint()
+    clusters = connected_components(open_members.select(F.col("content").alias("a"), F.col("first").alias("b")))
+    placed = open_members.select("content", "group").distinct().join(clusters, F.col("content") == F.col("vertex"), "left")
+    placed = placed.select("content", "group", F.coalesce("root", "content").alias("cluster"))
+    # Blocks of a cluster meet in pairs, so a task holds two blocks however large the cluster is; only links come out.
+    blocks = placed.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    dealt = placed.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("content"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("cluster", "content", "group", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    links = dealt.join(sets, "content").groupBy("cluster", "low", "high").applyInArrow(_links_between, "a long, b long")
+    return _merged(groups, links)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -210,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     distinct = sketches.where("content is not null").groupBy("content").agg(F.min(F.struct("key", "bands")).alias("one"))
     in_buckets = distinct.select("content", F.explode("one.bands").alias("bucket"))
     shared = in_buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = in_buckets.join(shared.select("bucket"), "bucket").checkpoint()
+    members = in_buckets.join(shared, "bucket").checkpoint()
 
     partners = members.select("content").distinct().join(distinct.select("content", "one.key"), "content")
     texts = source.join(partners, "key").groupBy("key", "content").agg(F.any_value("text").alias("text"))
