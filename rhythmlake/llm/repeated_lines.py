@@ -87,16 +87,16 @@ def cut_windows(texts: Texts, windows: list[np.ndarray | None]) -> tuple[list[st
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as ``row``, its ``cleaned`` text, and its ``n_lines`` and ``n_removed`` lines."""
-    key = F.struct(docs["doc_id"].isNull().alias("last"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("hash"))
+    key = F.struct(docs["doc_id"].isNull().alias("last"), docs["doc_id"].alias("id"), F.hash(docs["text"]).alias("hash"))
     windows = T.StructType([T.StructField("windows", T.ArrayType(T.LongType()))])
     places = (
         annotate(docs.select(key.alias("key"), "text").where("text is not null"), window_hashes, windows, keep=["key"])
         .select("row.key", F.posexplode("windows").alias("at", "window"))
         .where("window != 0")
     )
-    # Repeated rows of one document have equal places, so they aren't repeats of each other.
     place = F.struct("key", "at")
-    repeated = places.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    repeated = places.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Repeated rows of one document have equal places, so they aren't later than each other.
     later = places.join(repeated.select("window", "first"), "window").where(place > F.col("first"))
     covered = later.groupBy("key").agg(F.collect_set("at").alias("at"))
     joined = docs.select(F.struct(*docs.columns).alias("row"), "text", key.alias("key")).join(covered, "key", "left")
