@@ -41,8 +41,10 @@ def without_copies(sample: pd.DataFrame) -> pd.DataFrame:
     """The sample without texts that share a signature band with an earlier one of the same label."""
     seen: set[tuple[object, int]] = set()
     keep = []
-    texts = text_bytes(pa.array(sample["text"], pa.string()))
-    for label, bands in zip(sample["label"], band_hashes(texts).tolist()):
+    # In parts, as the hashes of all shingles take much more memory than the texts.
+    parts = (sample["text"].iloc[at : at + 500] for at in range(0, len(sample), 500))
+    bands_of = (bands for part in parts for bands in band_hashes(text_bytes(pa.array(part, pa.string()))).tolist())
+    for label, bands in zip(sample["label"], bands_of):
         keys = {(label, band) for band in bands}
         keep.append(keys.isdisjoint(seen))
         seen |= keys
