@@ -13,19 +13,19 @@ from rhythmlake.operators.alerts import alert_episodes as _alert_episodes
 from rhythmlake.schemas import ALERT_LOG_SCHEMA, SUMMARY_LOG_SCHEMA, WINDOW_LOG_SCHEMA
 from rhythmlake.session import use_utc
 from rhythmlake.sinks.tables import overwrite_partitions
-from rhythmlake.sources.tables import read_or_empty, table_path
+from rhythmlake.sources.tables import read_declared, read_or_empty, table_path
 
 
 def window_log(spark: SparkSession, tables: str) -> DataFrame:
-    return read_or_empty(spark, table_path(tables, "window_log"), WINDOW_LOG_SCHEMA)
+    return read_declared(spark, table_path(tables, "window_log"), WINDOW_LOG_SCHEMA)
 
 
 def alert_log(spark: SparkSession, tables: str) -> DataFrame:
-    return read_or_empty(spark, table_path(tables, "alert_log"), ALERT_LOG_SCHEMA)
+    return read_declared(spark, table_path(tables, "alert_log"), ALERT_LOG_SCHEMA)
 
 
 def summary_log(spark: SparkSession, tables: str) -> DataFrame:
-    return read_or_empty(spark, table_path(tables, "summary_log"), SUMMARY_LOG_SCHEMA)
+    return read_declared(spark, table_path(tables, "summary_log"), SUMMARY_LOG_SCHEMA)
 
 
 # History
@@ -136,11 +136,11 @@ def write_daily_report(
 
 
 def recent_windows(spark: SparkSession, tables: str, n: int = monitor.RECENT_WINDOWS) -> DataFrame:
-    return monitor.recent_windows(window_log(spark, tables), n)
+    return monitor.recent_windows(read_or_empty(spark, table_path(tables, "window_log"), WINDOW_LOG_SCHEMA), n)
 
 
 def recent_alerts(spark: SparkSession, tables: str, n: int = monitor.RECENT_ALERTS) -> DataFrame:
-    return monitor.recent_alerts(alert_log(spark, tables), n)
+    return monitor.recent_alerts(read_or_empty(spark, table_path(tables, "alert_log"), ALERT_LOG_SCHEMA), n)
 
 
 def monitor_kpis(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Stored-table readers. A missing table reads as empty with its declared schema."""
+"""Stored-table readers."""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 
 def table_path(base: str, name: str) -> str:
@@ -16,20 +17,29 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_or_empty(
+def read_declared(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options: str
 ) -> DataFrame:
-    """Read a stored table; a missing or unreadable one reads as an empty frame.
+    """Read a stored table's declared columns; a missing or unreadable one raises.
 
     Columns are selected by the declared schema so that downstream plans are
     stable whatever extra columns the store carries.
     """
+    df = spark.read.format(fmt).options(**options).load(path)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_or_empty(
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options: str
+) -> DataFrame:
+    """As ``read_declared``, but a table that is missing or can't be read is empty.
+
+    For live panels and for output that may not have been written yet.
+    """
     try:
-        df = spark.read.format(fmt).options(**options).load(path)
-        df.schema  # resolve now so that a missing path fails here
-    except AnalysisException:
+        return read_declared(spark, path, schema, fmt, **options)
+    except (Py4JJavaError, PySparkException):
         return spark.createDataFrame([], schema)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def spread(df: DataFrame) -> DataFrame:
