@@ -120,7 +120,10 @@ def fit(sample: pd.DataFrame) -> QualityModel:
     labels = sample["label"].to_numpy(float)
     if len(set(labels)) < 2:
         return model._replace(bias=5.0 if labels.any() else -5.0, factors=np.zeros_like(model.factors))
-    features = features_of(text_bytes(pa.array(sample["text"], pa.string())))
+    # In parts, as the words of all texts take much more memory than their features.
+    parts = [features_of(text_bytes(pa.array(sample["text"].iloc[at : at + 500], pa.string()))) for at in range(0, len(sample), 500)]
+    sizes = np.concatenate([np.diff(p.bounds) for p in parts])
+    features = Features(np.concatenate([p.index for p in parts]), np.concatenate([p.value for p in parts]), np.concatenate([[0], np.cumsum(sizes)]))
     model = model._replace(bias=float(np.log(labels.mean() / (1 - labels.mean()))))
     seen, seen_factors, seen_bias = np.full(n, 1e-2), np.full((n, FACTORS), 1e-2), 1e-2
     for _ in range(EPOCHS):
