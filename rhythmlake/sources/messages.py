@@ -1,8 +1,8 @@
 """Device messages: decoding broker rows into typed samples, quarantining the
 rows that cannot be decoded, and encoding samples back into messages.
 
-Decoding is one ``from_json`` per row with a permissive parser, so it works
-unchanged on batch and streaming frames and stays JVM-side.
+Decoding is one ``from_json`` per row, so it works unchanged on batch and
+streaming frames and stays JVM-side.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rhythmlake.schemas import MESSAGE_FIELD_NAMES, MESSAGE_FIELDS
 
-CORRUPT_COLUMN = "_corrupt_record"
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 # An ISO-8601 date-time with an explicit offset: '+hh:mm' or 'Z', fraction optional.
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
@@ -25,8 +25,28 @@ BAD_TIMESTAMP = "bad_timestamp"
 
 def _parse_schema(fields: Sequence[str]) -> T.StructType:
     wanted = set(fields) | {"timestamp"}
-    kept = [f for f in MESSAGE_FIELDS.fields if f.name in wanted]
-    return T.StructType(kept + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    return T.StructType([f for f in MESSAGE_FIELDS.fields if f.name in wanted])
+
+
+def _parse_objects(text: Column, schema: T.StructType) -> Column:
+    """The objects in a message's text; null or another number than one if it isn't a single object.
+
+    The parser ignores what follows the first value. Between brackets the text
+    is one array, so text behind an object is an error and a second object a
+    second element. Only a stray closing bracket needs a look of its own.
+    """
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), PARSE_OPTIONS)
+    return F.when(F.endswith(F.btrim(text, F.lit(" \t\r\n")), F.lit("}")), objects)
+
+
+def _field(field: T.StructField) -> Column:
+    """A parsed field; the parser also reads quoted "NaN" or "INF" as numbers, which are text here."""
+    value = F.col(f"_m.{field.name}")
+    if not isinstance(field.dataType, T.DoubleType):
+        return value.alias(field.name)
+    finite = F.abs(value) < F.lit(float("inf"))
+    quoted = F.col("_raw").rlike(rf'"{field.name}"\s*:\s*"')
+    return F.when(finite | ~quoted, value).alias(field.name)
 
 
 def parse_event_time(ts_text: Column) -> Column:
@@ -39,33 +59,28 @@ def classify_messages(raw: DataFrame, fields: Sequence[str] | None = None) -> Da
 
     Adds the requested message fields (default: all ten), ``event_time`` and
     ``reject_reason`` (null for rows that decode). A field that is absent,
-    null or of the wrong type becomes null without rejecting the row; only a
-    value that is not a complete UTF-8 JSON object ('malformed') or a missing
-    or invalid timestamp ('bad_timestamp') rejects it. The broker ``partition``
+    null or of the wrong type becomes null without rejecting the row (a text
+    field keeps a value of another type as its JSON text); only a value that is
+    not one complete UTF-8 JSON object ('malformed') or a missing or invalid
+    timestamp ('bad_timestamp') rejects it. The broker ``partition``
     and ``offset`` are kept when present.
     """
     names = list(fields) if fields is not None else list(MESSAGE_FIELD_NAMES)
-    schema = _parse_schema(names)
     text = raw["value"].cast("string")
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
     keep = [c for c in ("partition", "offset") if c in raw.columns]
-    # Parse once: exploding a one-element array materialises the parsed struct,
-    # so filters on it are not pushed below the parse (which would repeat it).
-    once = F.explode(F.array(F.struct(text.alias("_raw"), parsed.alias("_m")))).alias("_p")
-    df = raw.select(*keep, once).select(*keep, "_p._raw", "_p._m")
-    # A corrupt-record marker also appears when only a field has the wrong type;
-    # a schema-free parse tells the two apart, and runs only for marked rows.
-    not_object = F.when(
-        F.col(f"_m.{CORRUPT_COLUMN}").isNotNull(),
-        F.from_json(F.col("_raw"), "map<string,string>").isNull(),
-    ).otherwise(F.lit(False))
-    malformed = F.col("_raw").isNull() | ~F.is_valid_utf8(F.col("_raw")) | not_object
+    # Parse once: exploding a one-element array materialises the parsed objects,
+    # so filters on them are not pushed below the parse (which would repeat it).
+    once = F.explode(F.array(F.struct(text.alias("_raw"), _parse_objects(text, _parse_schema(names)).alias("_objects"))))
+    df = raw.select(*keep, once.alias("_p")).select(
+        *keep, "_p._raw", F.when(F.size("_p._objects") == 1, F.get("_p._objects", 0)).alias("_m")
+    )
+    malformed = F.col("_m").isNull() | ~F.is_valid_utf8(F.col("_raw"))
     event_time = parse_event_time(F.col("_m.timestamp"))
     df = df.withColumn("event_time", event_time).withColumn(
         "reject_reason",
         F.when(malformed, F.lit(MALFORMED)).when(F.col("event_time").isNull(), F.lit(BAD_TIMESTAMP)),
     )
-    return df.select(*keep, *[F.col(f"_m.{n}").alias(n) for n in names], "_raw", "event_time", "reject_reason")
+    return df.select(*keep, *[_field(MESSAGE_FIELDS[n]) for n in names], "_raw", "event_time", "reject_reason")
 
 
 def decode_messages(raw: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from rhythmlake.sources.messages import decode_messages, encode_messages, rejected_messages
+from rhythmlake.sources.messages import decode_messages, decode_messages_with_position, encode_messages, rejected_messages
 
 # Made-up device messages for the test, including broken ones.
 VALUES = [
@@ -51,3 +51,33 @@ def test_encode_then_decode_is_identity(spark):
     assert keys == [bytearray(b"P9"), None]
     back = decode_messages(enc.select("value")).drop("event_time")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, samples.collect()), key=str)
+
+
+def test_strict_values(spark):
+    """Each value stands alone: (made-up text, amplitude and patient it gives, or the reason it is rejected)."""
+    when = '"timestamp": "2026-05-04T10:11:12Z"'
+    cases = [
+        ('{%s, "patient_id": 123, "channel_0": 1}', (1.0, "123")),
+        ('{%s, "patient_id": {"a":1}, "channel_0": "1.5"}', (None, '{"a":1}')),
+        ('{%s, "channel_0": "NaN"}', (None, None)),
+        ('{%s, "channel_0" : "Infinity"}', (None, None)),
+        ('{%s, "channel_0": NaN, "annotation": "N"}', ("nan", None)),
+        (' {%s, "channel_0": 2}\r\n', (2.0, None)),
+        ("{%s} trailing", "malformed"),
+        ("{%s}{%s}", "malformed"),
+        ("{%s},{%s}", "malformed"),
+        ("{%s}]", "malformed"),
+        ("[{%s}]", "malformed"),
+        ("{%s, 'patient_id': 'P1'}", "malformed"),
+        ("", "malformed"),
+        ("  ", "malformed"),
+        ("null", "malformed"),
+        ("{}", "bad_timestamp"),
+    ]
+    rows = [(i, bytearray(text.replace("%s", when).encode())) for i, (text, _) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "offset bigint, value binary").withColumn("partition", F.lit(0))
+    found = {r["offset"]: r["reason"] for r in rejected_messages(df).collect()}
+    for r in decode_messages_with_position(df).collect():
+        c = r["channel_0"]
+        found[r["offset"]] = ("nan" if c is not None and c != c else c, r["patient_id"])
+    assert [found[i] for i in range(len(cases))] == [expected for _, expected in cases]
