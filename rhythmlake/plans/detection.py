@@ -13,9 +13,8 @@ from rhythmlake.operators.rules import classify_metrics as _classify_metrics
 from rhythmlake.operators.rules import classify_windows
 from rhythmlake.operators.rules import rule_counts as _rule_counts
 from rhythmlake.schemas import DETECTION_FIELDS
-from rhythmlake.functions.scalar import utc_date
-from rhythmlake.session import run_dir, use_utc
-from rhythmlake.sinks.tables import overwrite_partitions
+from rhythmlake.session import detection_dir, use_utc
+from rhythmlake.sinks.detection import store_detection
 from rhythmlake.sources.messages import decode_messages, rejected_messages as _rejected
 from rhythmlake.sources.tables import read_table, spread
 
@@ -88,37 +87,10 @@ def rule_counts(spark: SparkSession, tables: str, thresholds: Thresholds = DEFAU
     return _rule_counts(detect(spark, tables, thresholds, keep_rule=True), thresholds)
 
 
+def batch_detection(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Detect over the whole message table, store the outcome and return the stored audit rows.
 
-def store_detection(classified: DataFrame, audit_table: str, alert_table: str, rejected_table: str) -> DataFrame:
-    """Write audit rows and alert rows, replacing the UTC days this run covers.
-
-    The classified windows are checkpointed once (reliably, in the shared
-    checkpoint folder), so both tables see the same rows and the same
-    ``processing_ts`` and lineage is cut. Tables are partitioned by
-    ``window_date``; dynamic partition overwrite rewrites only the days present
-    in the output, so rerunning over the same input replaces instead of
-    duplicating. Rows the alert table cannot hold go to ``rejected_table``.
-    Returns the checkpointed audit rows.
-    """
-    rows = classified.checkpoint(eager=True)
-    day = utc_date(F.col("window_start")).alias("window_date")
-    overwrite_partitions(rows.select("*", day), audit_table, ["window_date"])
-    valid, rejected = split_by_contract(alert_rows(rows))
-    overwrite_partitions(valid.select("*", day), alert_table, ["window_date"])
-    overwrite_partitions(rejected.select("*", day), rejected_table, ["window_date"])
-    return rows
-
-
-def run_batch_detection(spark: SparkSession, tables: str, out: str) -> DataFrame:
-    """Detect over the whole message table and store audit, alert and rejected tables under ``out``."""
-    return store_detection(detect(spark, tables), f"{out}/audit", f"{out}/alerts", f"{out}/rejected_alerts")
-
-
-def batch_detection(spark: SparkSession, tables: str) -> DataFrame:
-    """Audit rows of batch detection: 13 features, 5 class columns, processing time.
-
-    Runs the storing job into a fresh run folder and returns the audit table as written.
+    ``out`` is the folder of the detection tables (default: one that all runs
+    share, under the shared folder); a rerun over ``tables`` replaces its rows.
     """
-    out = run_dir(spark, "batch_detection")
-    run_batch_detection(spark, tables, out)
-    return spark.read.parquet(f"{out}/audit").drop("window_date")
+    return store_detection(detect(spark, tables), out or detection_dir(spark), tables)

@@ -11,7 +11,8 @@ from rhythmlake.config import DEFAULT_THRESHOLDS, DEFAULT_WINDOW, Thresholds, Wi
 from rhythmlake.operators import recordings as rec
 from rhythmlake.operators.features import window_features
 from rhythmlake.operators.rules import classify_windows
-from rhythmlake.session import use_utc
+from rhythmlake.session import detection_dir, use_utc
+from rhythmlake.sinks.detection import store_detection
 from rhythmlake.sources.tables import read_table
 
 # Start instant used to time replayed recordings when the caller gives none.
@@ -126,7 +127,14 @@ def archive_detection_windows(
     return classify_windows(window_features(timed, spec), thresholds)
 
 
-def archive_detection(spark: SparkSession, tables: str, base_time: str | None = None) -> DataFrame:
-    """Batch detection over stored recordings, each timed from the same start instant."""
+def archive_detection(
+    spark: SparkSession, tables: str, base_time: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Batch detection over stored recordings, each timed from the same start instant.
+
+    Stores the outcome like ``batch_detection`` and returns the stored audit
+    rows; a rerun of the same records and start replaces theirs.
+    """
     use_utc(spark)
-    return archive_detection_windows(annotated_samples(spark, tables), base_instant(base_time))
+    windows = archive_detection_windows(annotated_samples(spark, tables), base_instant(base_time))
+    return store_detection(windows, out or detection_dir(spark), f"{tables} from {base_time or DEFAULT_BASE_TIME}")

@@ -36,3 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/rhythmlake/{job}/{uuid.uuid4().hex}"
+
+
+def detection_dir(spark: SparkSession) -> str:
+    """Where batch detection keeps its tables unless told otherwise: the same folder for every run."""
+    return f"{shared_dir(spark)}/rhythmlake/detection"
