@@ -16,11 +16,18 @@ from rhythmlake.schemas import DETECTION_FIELDS
 from rhythmlake.session import detection_dir, use_utc
 from rhythmlake.sinks.detection import store_detection
 from rhythmlake.sources.messages import decode_messages, rejected_messages as _rejected
-from rhythmlake.sources.tables import read_table, spread
+from rhythmlake.sources.tables import read_table
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_table(spark, tables, "messages").select("value", "partition", "offset"))
+    """Stored broker rows; the setting ``rhythmlake.messages.tasks`` deals them over so many tasks.
+
+    For tables stored as a few large row groups, each of which a single task
+    would parse. Tables of many files need no such shuffle.
+    """
+    rows = read_table(spark, tables, "messages").select("value", "partition", "offset")
+    tasks = spark.conf.get("rhythmlake.messages.tasks", None)
+    return rows.repartition(int(tasks)) if tasks else rows
 
 
 def message_decode(spark: SparkSession, tables: str) -> DataFrame:

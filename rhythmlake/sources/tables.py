@@ -40,17 +40,3 @@ def read_or_empty(
         return read_declared(spark, path, schema, fmt, **options)
     except (Py4JJavaError, PySparkException):
         return spark.createDataFrame([], schema)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one large row group is read by a single task; CPU-heavy
-    work after the scan (JSON parsing) then runs on one core. Large tables
-    split into many partitions already and are returned unchanged, so no extra
-    shuffle is added at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
