@@ -11,8 +11,9 @@ from rhythmlake.config import DEFAULT_THRESHOLDS, DEFAULT_WINDOW, Thresholds, Wi
 from rhythmlake.operators import recordings as rec
 from rhythmlake.operators.features import window_features
 from rhythmlake.operators.rules import classify_windows
-from rhythmlake.session import detection_dir, use_utc
+from rhythmlake.session import detection_dir, run_dir, use_utc
 from rhythmlake.sinks.detection import store_detection
+from rhythmlake.sinks.messages import publish_messages
 from rhythmlake.sources.tables import read_table
 
 # Start instant used to time replayed recordings when the caller gives none.
@@ -92,11 +93,17 @@ def record_messages(
     base_time: str | None = None,
     names: Sequence[str] | None = None,
     cap: int | None = None,
+    out: str | None = None,
 ) -> DataFrame:
-    """Stored recordings replayed as keyed JSON messages, in per-patient sample order."""
+    """Stored recordings published as keyed JSON messages, in per-patient sample order.
+
+    Messages and their counts are stored in ``out``, a new folder (default: one
+    under the shared folder).
+    """
     use_utc(spark)
     samples = rec.select_records(annotated_samples(spark, tables), names, cap)
-    return rec.in_patient_order(rec.record_messages(samples, base_instant(base_time)))
+    messages = rec.record_messages(samples, base_instant(base_time))
+    return rec.in_patient_order(publish_messages(messages, out or run_dir(spark, "record_messages")))
 
 
 def annotated_messages_preview(
