@@ -21,6 +21,8 @@ from rhythmlake.functions.scalar import (
 )
 from rhythmlake.sources.messages import encode_messages
 
+#: One recording's rows are joined with its header under so many keys.
+HEADER_COPIES = 64
 HR_WINDOW_S = 30
 HR_STEP_S = 5
 
@@ -30,6 +32,18 @@ def last_annotation(annotations: DataFrame, keys: Sequence[str] = ("patient_id",
     return annotations.groupBy(*keys).agg(F.max_by("symbol", "ordinal").alias("annotation"))
 
 
+def with_rate(rows: DataFrame, records: DataFrame, keys: Sequence[str] = ("patient_id",)) -> DataFrame:
+    """Rows of recordings that have a header, with its ``sampling_rate``.
+
+    A recording may hold a large part of all rows. They are split by sample
+    number and the small header rows repeated, so that no task gets them all.
+    """
+    copies = F.explode(F.sequence(F.lit(0), F.lit(HEADER_COPIES - 1))).alias("_copy")
+    rates = records.select(*keys, "sampling_rate", copies)
+    split = F.coalesce(F.pmod(F.col("sample_index"), F.lit(HEADER_COPIES)).cast("int"), F.lit(0))
+    return rows.withColumn("_copy", split).join(rates, [*keys, "_copy"]).drop("_copy")
+
+
 def annotated_samples(
     signals: DataFrame,
     annotations: DataFrame,
@@ -39,14 +53,12 @@ def annotated_samples(
     """Every signals row of a recording with a header, with its symbol, labels, flag and rate.
 
     Amplitudes are cleaned (NaN to 0.0, infinities to the largest double).
-    Joins are equi-joins on (record, sample_index), so a long recording is
-    spread over many tasks; Spark broadcasts a side only when its measured size
-    is under the broadcast threshold.
+    Marks are joined on (record, sample_index), so a long recording is spread
+    over many tasks.
     """
     keys = list(keys)
-    rates = records.select(*keys, "sampling_rate")
     marks = last_annotation(annotations, [*keys, "sample_index"])
-    joined = signals.join(rates, keys, "inner").join(marks, [*keys, "sample_index"], "left")
+    joined = with_rate(signals, records, keys).join(marks, [*keys, "sample_index"], "left")
     ann = F.coalesce(F.col("annotation"), F.lit(""))
     return joined.select(
         *keys,
@@ -198,9 +210,7 @@ def heart_rate_series(
     grid = records.select(
         "patient_id", F.explode(F.coalesce(grid_starts, F.array().cast("array<bigint>"))).alias("time_s")
     )
-    beats = annotations.where(F.col("symbol").isin(*beat_symbols)).join(
-        records.select("patient_id", "sampling_rate"), "patient_id", "inner"
-    )
+    beats = with_rate(annotations.where(F.col("symbol").isin(*beat_symbols)), records)
     # Candidate starts: multiples of step at or below the beat's second, back by one window.
     s = F.col("sample_index")
     top = F.floor(s / (fs * F.lit(step_s))) * F.lit(step_s)

@@ -11,10 +11,12 @@ from rhythmlake.operators import history, monitor, reports
 from rhythmlake.operators.alerts import alert_dedup as _alert_dedup
 from rhythmlake.operators.alerts import alert_episodes as _alert_episodes
 from rhythmlake.schemas import ALERT_LOG_SCHEMA, SUMMARY_LOG_SCHEMA, WINDOW_LOG_SCHEMA
-from rhythmlake.session import use_utc
+from rhythmlake.session import run_dir, use_utc
 from rhythmlake.sinks.tables import overwrite_partitions
 from rhythmlake.sources.tables import read_declared, read_or_empty, table_path
 
+WINDOW_KEY = ("patient_id", "window_start")
+
 
 def window_log(spark: SparkSession, tables: str) -> DataFrame:
     return read_declared(spark, table_path(tables, "window_log"), WINDOW_LOG_SCHEMA)
@@ -44,12 +46,16 @@ def window_log_latest(spark: SparkSession, tables: str) -> DataFrame:
 def alert_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Alert windows recorded in only one of the window history and the alert table."""
     use_utc(spark)
-    return history.alert_reconciliation(window_log_latest(spark, tables), alert_dedup(spark, tables))
+    # Only what the comparison reads goes through the shuffles.
+    windows = window_log(spark, tables).select(*WINDOW_KEY, "processing_ts", "requires_alert", "arrhythmia_type", "severity")
+    alerts = alert_log(spark, tables).select("alert_id", *WINDOW_KEY, "arrhythmia_type", "severity")
+    return history.alert_reconciliation(history.window_log_latest(windows), _alert_dedup(alerts))
 
 
 def window_history_by_date(spark: SparkSession, tables: str) -> DataFrame:
     """Stored windows and alert decisions per UTC day and patient."""
-    return history.window_history_by_date(window_log_latest(spark, tables))
+    read = [*WINDOW_KEY, "processing_ts", "requires_alert", "arrhythmia_type", "heart_rate_bpm"]
+    return history.window_history_by_date(history.window_log_latest(window_log(spark, tables).select(*read)))
 
 
 def alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,23 +98,6 @@ def report_day_alerts(spark: SparkSession, tables: str, day: dt.date | str | Non
     return picked.select(*ALERT_LOG_SCHEMA.fieldNames())
 
 
-def daily_report(
-    spark: SparkSession,
-    tables: str,
-    first_date: dt.date | str | None = None,
-    last_date: dt.date | str | None = None,
-) -> DataFrame:
-    """One summary row per UTC day of the range, with the top patient."""
-    lo = F.lit(first_date).cast("date") if first_date is not None else None
-    hi = F.lit(last_date).cast("date") if last_date is not None else None
-    return reports.daily_report(alert_log(spark, tables), summary_log(spark, tables), lo, hi)
-
-
-def summary_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """The summary table after merging the fresh daily report into it."""
-    return reports.summary_upsert(summary_log(spark, tables), daily_report(spark, tables))
-
-
 def write_daily_report(
     spark: SparkSession,
     tables: str,
@@ -132,6 +121,34 @@ def write_daily_report(
     return fresh
 
 
+def _summary_table(spark: SparkSession, tables: str) -> str:
+    """A new summary table with the stored rows, for runs that aren't given one to write to."""
+    path = f"{run_dir(spark, 'summary')}/summary_log.parquet"
+    summary_log(spark, tables).write.partitionBy("report_date").parquet(path)
+    return path
+
+
+def daily_report(
+    spark: SparkSession,
+    tables: str,
+    first_date: dt.date | str | None = None,
+    last_date: dt.date | str | None = None,
+    summary_table: str | None = None,
+) -> DataFrame:
+    """One summary row per UTC day of the range, with the top patient, merged into the summary table.
+
+    Without a ``summary_table``, into a copy of the stored one.
+    """
+    return write_daily_report(spark, tables, summary_table or _summary_table(spark, tables), first_date, last_date)
+
+
+def summary_upsert(spark: SparkSession, tables: str, summary_table: str | None = None) -> DataFrame:
+    """The summary table as stored once the fresh daily report is merged into it."""
+    summary_table = summary_table or _summary_table(spark, tables)
+    write_daily_report(spark, tables, summary_table)
+    return read_declared(spark, summary_table, SUMMARY_LOG_SCHEMA)
+
+
 # Monitor
 
 

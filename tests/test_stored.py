@@ -75,6 +75,13 @@ def test_daily_report_upsert_is_idempotent(spark, scratch):
         after2.where(~F.col("report_date").isin(list(dates))).select(sorted(after2.columns)))
 
 
+def test_upsert_returns_the_stored_table(spark):
+    tables = data_dir("sf0.01")
+    report, merged = stored.daily_report(spark, tables), stored.summary_upsert(spark, tables)
+    expected = reports.summary_upsert(stored.summary_log(spark, tables), report)
+    assert rows(merged.drop("generated_at")) == rows(expected.drop("generated_at"))
+
+
 def test_quiet_day_and_ties(spark):
     t = dt.datetime
     alerts = spark.createDataFrame(
