@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rhythmlake.llm.binary_packing import default_tokenizer, packed_pieces
+from rhythmlake.llm.binary_packing import default_tokenizer, pack
 from rhythmlake.llm.decontamination import without_benchmark
 from rhythmlake.llm.near_duplicates import without_near_duplicates
 from rhythmlake.llm.repeated_lines import without_repeats
@@ -35,7 +35,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packed_pieces(docs, default_tokenizer())
+    return pack(docs, default_tokenizer())
 
 
 STAGES = [

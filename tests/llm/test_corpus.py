@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from rhythmlake.llm import binary_packing, gated_network, kneser_ney, language, quality, toxicity
 from rhythmlake.llm.decontamination import benchmark_passages
 from rhythmlake.llm.fm_index import FMIndex
@@ -118,6 +119,13 @@ def test_packing_round_trip(spark):
     assert len({p.sequence_id for p in pieces}) == len(pieces)
 
 
+def test_prepared_corpus_holds_its_token_ids(spark):
+    tokenizer = binary_packing._tokenizer(binary_packing.default_tokenizer())
+    text = prose(4, 50)
+    rows = corpus_pipeline.pack_sequences(spark, documents(spark, [text]), "").orderBy("start").collect()
+    assert np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_phrases_are_the_shortest_new_ones():
     data = b"abababcabcabcabcaaaaaaaaaaaa" * 20
     seen, start = set(), 0
