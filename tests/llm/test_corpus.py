@@ -80,6 +80,17 @@ def test_repeated_passages_stay_where_they_came_first(spark):
     assert without_repeats(docs).columns == docs.columns
 
 
+def test_repeated_passages_are_found_wherever_they_begin(spark):
+    passage = prose(1, 80)
+    edited = passage.split()
+    edited.insert(40, "inserted")
+    docs = documents(spark, [f"{prose(2, 37)} {passage} {prose(3, 20)}", f"{prose(4, 50)} {passage} {prose(5, 9)}", f"{prose(6, 5)} {' '.join(edited)}"])
+    found = {r.row.doc_id: r.cleaned.split() for r in remove_repeats(docs).collect()}
+    assert len(found[0]) == 137
+    assert 59 <= len(found[1]) < 59 + 20
+    assert 6 <= len(found[2]) < 6 + 40
+
+
 def test_near_duplicate_groups(spark):
     base = prose(1, 200).split()
     texts = [None, "", "one two", "ONE  two", prose(2, 80)]
