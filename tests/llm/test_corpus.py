@@ -91,6 +91,17 @@ def test_repeated_passages_are_found_wherever_they_begin(spark):
     assert 6 <= len(found[2]) < 6 + 40
 
 
+def test_repeated_passages_of_short_lines(spark):
+    menu = "\n".join(prose(1, 60).split())
+    shouted = prose(2, 60).replace(" ", "! ")
+    # Random characters, not a real text.
+    unspaced = "".join(chr(0x4E00 + random.Random(i).randrange(3000)) for i in range(90))
+    short = "One\nTwo\nThree"
+    docs = documents(spark, [f"{menu}\n{shouted}\n{unspaced}\n{short}", f"Menu\n{menu}", f"Loud\n{shouted}", f"Plain\n{unspaced}", f"{short}\nFour"])
+    found = {r.row.doc_id: r.cleaned for r in remove_repeats(docs).collect()}
+    assert [found[i] for i in range(1, 5)] == ["Menu\n", "Loud\n", "Plain\n", f"{short}\nFour"]
+
+
 def test_near_duplicate_groups(spark):
     base = prose(1, 200).split()
     texts = [None, "", "one two", "ONE  two", prose(2, 80)]
