@@ -9,9 +9,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rhythmlake.llm import binary_packing, gated_network, kneser_ney, language, quality, toxicity
+from rhythmlake.llm import binary_packing, gated_network, kneser_ney, language, quality, recurrent_lm, toxicity
 from rhythmlake.llm.decontamination import benchmark_passages
 from rhythmlake.llm.fm_index import FMIndex
 from rhythmlake.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -210,6 +211,18 @@ def test_document_scores(spark):
     assert found[30].score == pytest.approx(found[31].score)
 
 
+def test_network_learns_from_documents_outside_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "SAMPLE_ROWS", 1)
+    sampled = spark.range(1, 40).orderBy(F.xxhash64("id"), "id").first().id
+    scores = []
+    # The words and their counts are the same, only their order differs.
+    for text in ("a b " * 200, "a " * 200 + "b " * 200):
+        texts = ["a b " * 200, *[prose(1, 200) if i == sampled else text for i in range(1, 40)]]
+        found = score_documents(documents(spark, texts).selectExpr("*", "doc_id = 0 as held_out"))
+        scores.append(found.where("doc_id = 0").first().score)
+    assert scores[0] > scores[1]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     assert near_duplicate_groups(docs).count() == remove_repeats(docs).count() == score_documents(docs.selectExpr("*", "false as held_out")).count() == 0
