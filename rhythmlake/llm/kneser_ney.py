@@ -1,4 +1,10 @@
-"""Word probabilities in two classes of text, with Kneser-Ney counts and a shared backoff."""
+"""Kneser-Ney models of word pairs for two classes of text, with shared backoff counts.
+
+Words are numbered from 0. A pair's own share falls back on how many different
+words stand before the second word in the class, and that on the same figure over
+both classes together: what is rare in both has about the same probability in both
+and says little about the class.
+"""
 
 from __future__ import annotations
 
@@ -6,55 +12,60 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rhythmlake.llm.spans import mix
+#: Taken off each word's and each pair's count and handed to the next level.
+WORD_DISCOUNT, PAIR_DISCOUNT = 2.0, 5.0
+#: Texts that speak for the next level after every first word, so that a class with few texts isn't sure of its pairs.
+PRIOR_TEXTS = 100.0
+
 
-#: Taken off each count and handed to the shared backoff.
-DISCOUNT = 2.0
+class PairCounts(NamedTuple):
+    """What the models are made of; rows are classes 0 and 1, columns words or pairs.
+
+    ``before``: after how many different words each word occurs; ``shared``: the same
+    in either class; ``after``: how many texts' pairs begin with each word;
+    ``pairs``: ascending numbers (first word * number of words + second word), with
+    ``texts`` as how many texts hold each. Pairs that are left out count as 0.
+    """
 
+    before: np.ndarray
+    shared: np.ndarray
+    after: np.ndarray
+    pairs: np.ndarray
+    texts: np.ndarray
 
-class ClassRatio(NamedTuple):
-    """For known words, the log of how much likelier each is in class 1 than in class 0; ``unseen`` for the others."""
+
+class ClassModels(NamedTuple):
+    """Word probabilities, the share that each first word leaves to them, and the pairs' own shares."""
 
     words: np.ndarray
-    ratios: np.ndarray
-    unseen: float
+    rest: np.ndarray
+    pairs: np.ndarray
+    own: np.ndarray
 
 
-def _contexts(words: np.ndarray, word: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """After how many different words each word occurs."""
-    _, first = np.unique(pairs, return_index=True)
-    return np.bincount(word[first], minlength=len(words)).astype(float)
+def fit(counts: PairCounts) -> ClassModels:
+    """Both classes' models by the same rule. Each sums to 1 over the second words, whatever the first."""
+    n = len(counts.shared)
+    shared = (counts.shared + 0.5) / (counts.shared + 0.5).sum()
+    taken = np.maximum(counts.before - WORD_DISCOUNT, 0) / np.maximum(counts.before.sum(1, keepdims=True), 1)
+    words = taken + (1 - taken.sum(1, keepdims=True)) * shared
+    first = counts.pairs // n
+    own = np.maximum(counts.texts - PAIR_DISCOUNT, 0) / (counts.after[:, first] + PRIOR_TEXTS)
+    rest = 1 - np.stack([np.bincount(first, share, minlength=n) for share in own])
+    return ClassModels(words, rest, counts.pairs, own)
 
 
-def fit(hashes: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> ClassRatio:
-    """Models of the words of labelled texts.
+def probabilities(models: ClassModels, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The probability of each second word after its first, in class 0 and in class 1."""
+    out = models.rest[:, first] * models.words[:, second]
+    if len(models.pairs):
+        pair = first * models.words.shape[1] + second
+        at = np.minimum(np.searchsorted(models.pairs, pair), len(models.pairs) - 1)
+        out += np.where(models.pairs[at] == pair, models.own[:, at], 0)
+    return out
 
-    In class 1 a word counts once for each different word before it: passages that
-    are copied over and over can't make their words typical of the class. In
-    class 0 every occurrence counts, as evidence against. Both classes fall back on the contexts of
-    both together: a rare word has about the same probability in either and says
-    little about the class.
-    """
-    label = np.repeat(labels, np.diff(bounds))
-    before = np.concatenate([[np.uint64(0)], hashes[:-1]])[: len(hashes)]
-    before[bounds[:-1][bounds[:-1] < len(hashes)]] = 0
-    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + hashes)
-    words, word = np.unique(hashes, return_inverse=True)
-    shared = _contexts(words, word, pairs) + 0.5
-    shared /= shared.sum() + 0.5
-    logs, left = [], []
-    for c in (0, 1):
-        own = word[label == c]
-        count = _contexts(words, own, pairs[label == c]) if c else np.bincount(own, minlength=len(words)).astype(float)
-        total = max(1.0, count.sum())
-        off = np.minimum(count, DISCOUNT)
-        left.append(off.sum() / total if count.any() else 1.0)
-        logs.append(np.log((count - off) / total + left[c] * shared))
-    return ClassRatio(words, logs[1] - logs[0], float(np.log(left[1] / left[0])))
-
-
-def log_ratios(model: ClassRatio, hashes: np.ndarray) -> np.ndarray:
-    if not len(model.words):
-        return np.zeros(len(hashes))
-    at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-    return np.where(model.words[at] == hashes, model.ratios[at], model.unseen)
+
+def log_ratios(models: ClassModels, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The log of how much likelier each word is in class 1 than in class 0."""
+    ordinary, special = probabilities(models, first, second)
+    return np.log(special / ordinary)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rhythmlake.llm.near_duplicates import band_hashes
-from rhythmlake.llm.spans import text_bytes
+from rhythmlake.llm.near_duplicates import BANDS, band_hashes
+from rhythmlake.llm.spans import annotate, lists
+from rhythmlake.session import run_dir
+
+#: Of more different labels than this only the most frequent are learnt.
+MOST_LABELS = 500
 
 
 def in_fold(folds: int, fold: int, doc_id: Column | None = None) -> Column:
@@ -18,37 +22,49 @@ def in_fold(folds: int, fold: int, doc_id: Column | None = None) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, rows: int, per_label: bool = False) -> pd.DataFrame:
-    """At most ``rows`` documents (of each 0/1 label, or in all) with ``text`` and ``label``, on the driver.
+def _chosen(labels: DataFrame, rows: int) -> DataFrame:
+    """``doc_id`` and ``label`` of at most ``rows`` documents of each label, those whose ids have the smallest hashes."""
+    labels = labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
+    sizes = labels.groupBy("label").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "label").limit(MOST_LABELS)
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    # Only about twice the rows wanted are sorted, however frequent a label is.
+    near = labels.join(F.broadcast(sizes), "label").where(place * F.col("n") < 2 * rows + 100)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(place, "doc_id"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= rows).select("doc_id", "label")
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``number``, ``text`` and ``label`` of at most ``rows`` documents of each label, stored in the shared folder.
 
-    ``labels`` has ``doc_id`` and ``label``. The documents are taken in the order
-    of their ids' hashes. An id with several labels has the largest; of texts with
-    one label that are nearly the same one is kept, and null texts are left out.
+    ``labels`` has ``doc_id`` and ``label``. An id with several labels has the
+    largest; of texts with one label that are nearly the same one is kept, and null
+    texts are left out. Texts are whole and may be very long, so they never come to
+    Spark's driver: what models learn from is counted or computed in tasks.
     """
-    labels = labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    if per_label:
-        chosen = labels.where("label = 1").orderBy(*order).limit(rows).union(labels.where("label = 0").orderBy(*order).limit(rows))
-    else:
-        chosen = labels.orderBy(*order).limit(rows)
-    # At most 2 * rows ids and labels: small enough to send everywhere.
-    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    found = texts.select("doc_id", "text", "label").toArrow().to_pandas()
-    return without_copies(found.sort_values(["doc_id", "text"])[["text", "label"]])
-
-
-def without_copies(sample: pd.DataFrame) -> pd.DataFrame:
-    """The sample without texts that share a signature band with an earlier one of the same label."""
+    spark = docs.sparkSession
+    # At most ``rows`` ids for each label: small enough to send everywhere.
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(_chosen(labels, rows)), "doc_id")
+    texts = texts.select("*", F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("number"))
+    fields = T.StructType([T.StructField("bands", T.ArrayType(T.LongType()))])
+    banded = annotate(texts, lambda t: {"bands": lists(band_hashes(t).ravel(), BANDS * np.arange(len(t.offsets)))}, fields, keep=texts.columns)
+    path = run_dir(spark, "labelled_sample")
+    banded.select("row.*", "bands").write.parquet(path)
+    stored = spark.read.schema(T.StructType([*texts.schema.fields, *fields.fields])).parquet(path)
+    kept = _without_copies(stored.select("number", "doc_id", "content", "label", "bands").toArrow())
+    return stored.join(F.broadcast(spark.createDataFrame(kept, "number long")), "number").select("number", "text", "label")
+
+
+def _without_copies(sample: pa.Table) -> pa.Table:
+    """Numbers of the documents that share no signature band with an earlier one of the same label."""
+    sample = sample.sort_by([("doc_id", "ascending"), ("content", "ascending"), ("number", "ascending")])
     seen: set[tuple[object, int]] = set()
-    keep = []
-    # In parts, as the hashes of all shingles take much more memory than the texts.
-    parts = (sample["text"].iloc[at : at + 500] for at in range(0, len(sample), 500))
-    bands_of = (bands for part in parts for bands in band_hashes(text_bytes(pa.array(part, pa.string()))).tolist())
-    for label, bands in zip(sample["label"], bands_of):
+    kept = []
+    for number, label, bands in zip(*(sample.column(c).to_pylist() for c in ("number", "label", "bands"))):
         keys = {(label, band) for band in bands}
-        keep.append(keys.isdisjoint(seen))
+        if keys.isdisjoint(seen):
+            kept.append(number)
         seen |= keys
-    return sample[keep].reset_index(drop=True)
+    return pa.table({"number": pa.array(kept, pa.int64())})
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -14,18 +14,16 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rhythmlake.llm.labelled import in_fold, sample_labelled
-from rhythmlake.llm.spans import LOWER, Texts, annotate, text_bytes
+from rhythmlake.llm.spans import LOWER, Texts, annotate, binaries
 from rhythmlake.sources.tables import read_table
 
-#: The network learns from so many documents at most, and so many windows of each.
-SAMPLE_ROWS, SAMPLE_WINDOWS = 4000, 4
+#: The network learns from so many documents of each language at most, and so many windows of each.
+SAMPLE_ROWS, SAMPLE_WINDOWS = 1000, 4
 WINDOW_BYTES = 256
 WIDTHS, FILTERS = (2, 3, 4), 8
 #: Windows taken through the network at a time.
@@ -43,20 +41,23 @@ class LanguageModel(NamedTuple):
     bias: np.ndarray
 
 
-def windows_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """All windows as rows of bytes with A-Z as a-z, zeros behind a text's end, and the texts' bounds in them.
+def window_bounds(texts: Texts) -> np.ndarray:
+    """The texts' bounds in the list of all their windows; each text has one at least."""
+    return np.concatenate([[0], np.cumsum(np.maximum(1, -(-np.diff(texts.offsets) // WINDOW_BYTES)))])
+
+
+def windows_of(texts: Texts, bounds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen windows as rows of bytes with A-Z as a-z, zeros behind a text's end.
 
     A window ends with the first bytes of the next, so every run of bytes as
     wide as a filter lies in one.
     """
-    sizes = np.diff(texts.offsets)
-    counts = np.maximum(1, -(-sizes // WINDOW_BYTES))
-    bounds = np.concatenate([[0], np.cumsum(counts)])
-    text = np.repeat(np.arange(len(sizes)), counts)
-    starts = texts.offsets[text] + (np.arange(bounds[-1]) - bounds[text]) * WINDOW_BYTES
-    at = starts[:, None] + np.arange(WINDOW_BYTES + max(WIDTHS) - 1)
-    data = np.append(LOWER[texts.data], np.uint8(0))
-    return np.where(at < texts.offsets[text + 1][:, None], data[np.minimum(at, len(data) - 1)], np.uint8(0)), bounds
+    text = np.searchsorted(bounds, chosen, "right") - 1
+    at = (texts.offsets[text] + (chosen - bounds[text]) * WINDOW_BYTES)[:, None] + np.arange(WINDOW_BYTES + max(WIDTHS) - 1)
+    inside = at < texts.offsets[text + 1][:, None]
+    out = np.zeros(at.shape, np.uint8)
+    out[inside] = LOWER[texts.data[at[inside]]]
+    return out
 
 
 def _responses(filters: list[np.ndarray], windows: np.ndarray) -> np.ndarray:
@@ -66,21 +67,34 @@ def _responses(filters: list[np.ndarray], windows: np.ndarray) -> np.ndarray:
     )
 
 
-def fit(sample: pd.DataFrame) -> LanguageModel:
-    """Adam on the cross entropy of windows; languages are weighted alike."""
-    languages = sorted(set(sample["label"]))
+def _sample_windows(texts: Texts) -> dict[str, object]:
+    """A few windows from all over each text."""
+    bounds = window_bounds(texts)
+    counts = np.diff(bounds)
+    taken = np.minimum(counts, SAMPLE_WINDOWS)
+    ends = np.concatenate([[0], np.cumsum(taken)])
+    nth = np.arange(ends[-1]) - np.repeat(ends[:-1], taken)
+    windows = windows_of(texts, bounds, np.repeat(bounds[:-1], taken) + nth * np.repeat(counts, taken) // np.repeat(taken, taken))
+    return {"windows": binaries(windows.ravel(), ends * windows.shape[1])}
+
+
+def fit(sample: DataFrame) -> LanguageModel:
+    """Adam on the cross entropy of windows; languages are weighted alike. ``sample`` has ``number``, ``text`` and ``label``."""
+    fields = T.StructType([T.StructField("windows", T.BinaryType())])
+    made = annotate(sample, _sample_windows, fields, keep=["number", "label"]).select("row.*", "windows").toArrow().sort_by("number")
+    named = made.column("label").to_pylist()
+    languages = sorted(set(named))
     random = np.random.default_rng(5)
     n = len(WIDTHS) * FILTERS
     filters = [random.normal(0, 0.3, (width, 256, FILTERS)).astype(np.float32) for width in WIDTHS]
     output, bias = random.normal(0, 0.1, (n, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32)
     if not languages:
         return LanguageModel(languages, filters, output, bias)
-    windows, bounds = windows_of(text_bytes(pa.array(sample["text"], pa.string())))
-    label = np.repeat(np.searchsorted(languages, sample["label"]), np.diff(bounds))
-    order = random.permutation(len(windows))
-    text = np.repeat(np.arange(len(sample)), np.diff(bounds))
-    chosen = order[pd.Series(text[order]).groupby(text[order]).cumcount().to_numpy() < SAMPLE_WINDOWS]
-    weight = (len(chosen) / np.maximum(np.bincount(label[chosen], minlength=len(languages)), 1) / len(languages)).clip(0, 10)
+    windows = np.frombuffer(b"".join(made.column("windows").to_pylist()), np.uint8).reshape(-1, WINDOW_BYTES + max(WIDTHS) - 1)
+    counts = [len(w) // windows.shape[1] for w in made.column("windows").to_pylist()]
+    label = np.repeat(np.searchsorted(languages, named), counts)
+    chosen = np.arange(len(windows))
+    weight = (len(chosen) / np.maximum(np.bincount(label, minlength=len(languages)), 1) / len(languages)).clip(0, 10)
     parts = [*filters, output, bias]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parts]
     turn = 0
@@ -126,10 +140,10 @@ def predict_texts(texts: Texts, model: LanguageModel) -> dict[str, object]:
     if not model.languages:
         return {"lang": [UNKNOWN] * n, "score": np.zeros(n)}
     first, third, last = _pair_tables(model.filters)
-    windows, bounds = windows_of(texts)
-    logits = np.empty((len(windows), len(model.languages)))
-    for low in range(0, len(windows), BATCH_WINDOWS):
-        batch = windows[low : low + BATCH_WINDOWS]
+    bounds = window_bounds(texts)
+    logits = np.empty((bounds[-1], len(model.languages)))
+    for low in range(0, bounds[-1], BATCH_WINDOWS):
+        batch = windows_of(texts, bounds, np.arange(low, min(low + BATCH_WINDOWS, bounds[-1])))
         pairs = batch[:, :-1].astype(np.int64) * 256 + batch[:, 1:]
         responses = first[pairs[:, :WINDOW_BYTES]]
         responses[:, :, FILTERS : 2 * FILTERS] += third[batch[:, 2 : 2 + WINDOW_BYTES]]

@@ -16,18 +16,16 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rhythmlake.llm.labelled import in_fold, sample_labelled, sigmoid
-from rhythmlake.llm.spans import LOWER, WHITE, Texts, annotate, find_words, text_bytes, word_hashes
+from rhythmlake.llm.spans import LOWER, WHITE, Texts, annotate, find_words, lists, word_hashes
 from rhythmlake.sources.tables import read_table
 
-#: The model learns from so many labelled documents at most.
-SAMPLE_ROWS = 8000
+#: The model learns from so many good and so many poor documents at most.
+SAMPLE_ROWS = 4000
 BUCKETS, FACTORS = 1 << 14, 8
 THRESHOLD = 0.7
 EPOCHS, BATCH_ROWS, STEP = 12, 64, 0.1
@@ -112,18 +110,28 @@ def _rows(features: Features, rows: np.ndarray) -> Features:
     return Features(features.index[at], features.value[at], bounds)
 
 
-def fit(sample: pd.DataFrame) -> QualityModel:
-    """Gradient descent on the log loss, with steps that shrink for features often seen."""
+def fit(sample: DataFrame) -> QualityModel:
+    """Gradient descent on the log loss, with steps that shrink for features often seen.
+
+    ``sample`` has ``number``, ``text`` and 0/1 ``label``. Tasks compute the features;
+    a text has no more of them than there are buckets, however long it is.
+    """
+
+    def packed(texts: Texts) -> dict[str, object]:
+        index, value, bounds = features_of(texts)
+        return {"index": lists(index.astype(np.int16), bounds), "value": lists(value, bounds)}
+
+    fields = T.StructType([T.StructField("index", T.ArrayType(T.ShortType())), T.StructField("value", T.ArrayType(T.FloatType()))])
+    made = annotate(sample, packed, fields, keep=["number", "label"]).select("row.*", "index", "value").toArrow().sort_by("number")
     random = np.random.default_rng(11)
     n = BUCKETS + STRUCTURE
     model = QualityModel(0.0, np.zeros(n, np.float32), random.normal(0, 0.05, (n, FACTORS)).astype(np.float32))
-    labels = sample["label"].to_numpy(float)
+    labels = made.column("label").to_numpy().astype(float)
     if len(set(labels)) < 2:
         return model._replace(bias=5.0 if labels.any() else -5.0, factors=np.zeros_like(model.factors))
-    # In parts, as the words of all texts take much more memory than their features.
-    parts = [features_of(text_bytes(pa.array(sample["text"].iloc[at : at + 500], pa.string()))) for at in range(0, len(sample), 500)]
-    sizes = np.concatenate([np.diff(p.bounds) for p in parts])
-    features = Features(np.concatenate([p.index for p in parts]), np.concatenate([p.value for p in parts]), np.concatenate([[0], np.cumsum(sizes)]))
+    index, value = (made.column(c).combine_chunks() for c in ("index", "value"))
+    sizes = index.value_lengths().to_numpy()
+    features = Features(index.flatten().to_numpy().astype(np.int64), value.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
     model = model._replace(bias=float(np.log(labels.mean() / (1 - labels.mean()))))
     seen, seen_factors, seen_bias = np.full(n, 1e-2), np.full((n, FACTORS), 1e-2), 1e-2
     for _ in range(EPOCHS):

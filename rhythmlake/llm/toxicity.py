@@ -1,14 +1,16 @@
 """Scores documents for toxicity with a language model of toxic and one of ordinary text.
 
-Both are Kneser-Ney models with shared backoff counts. Toxicity is mostly a few
-words in a long text, so log-likelihoods are compared passage by passage and
-divided by the passage's length: the document's strongest passages of 1, 4 and
-16 words make its score, through a logistic curve fitted on texts that the
+Both are Kneser-Ney models of word pairs with shared backoff counts. Toxicity is
+mostly a few words in a long text, so log-likelihoods are compared passage by
+passage and divided by the passage's length: the document's strongest passages of
+1, 4 and 16 words make its score, through a logistic curve fitted on texts that the
 models hadn't seen.
 
-Words are runs of letters and digits with A-Z as a-z. Null and empty texts, and
-those without words, get the score of a text without evidence. Repeated rows get equal
-scores. Without toxic or without ordinary examples every text gets the same score.
+Words are runs of letters and digits with A-Z as a-z; those that few labelled texts
+hold count as one word. Tasks count the words and pairs of the labelled texts, so
+very long texts only take longer. Null and empty texts, and those without words, get the
+score of a text without evidence. Repeated rows get equal scores. Without toxic or
+without ordinary examples every text gets the same score.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +25,50 @@ from pyspark.sql import types as T
 
 from rhythmlake.llm import kneser_ney
 from rhythmlake.llm.labelled import fit_logistic, in_fold, sample_labelled, sigmoid
-from rhythmlake.llm.spans import NOT_ALPHANUMERIC, Texts, annotate, find_words, text_bytes, word_hashes
+from rhythmlake.llm.spans import NOT_ALPHANUMERIC, Texts, annotate, find_words, lists, word_hashes
+from rhythmlake.session import shared_dir
 from rhythmlake.sources.tables import read_table
 
 #: The models learn from so many toxic and so many ordinary documents at most.
 SAMPLE_ROWS = 4000
+#: Words that so many of these documents hold are told apart, the most frequent ones up to a limit; and so are pairs.
+LEAST_TEXTS, MOST_WORDS, MOST_PAIRS = 2, 100_000, 200_000
 PASSAGE_WORDS = (1, 4, 16)
 THRESHOLD = 0.5
 #: The share of toxic documents that the scores assume.
 PRIOR = 0.1
 FOLDS = 3
+#: Numbers of all rarer words and of a text's beginning; those of the vocabulary follow.
+OTHER, BEGINNING = 0, 1
 
 
 class ToxicityModel(NamedTuple):
-    ratios: kneser_ney.ClassRatio
+    vocabulary: np.ndarray
+    models: kneser_ney.ClassModels
     weights: np.ndarray
 
 
-def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _numbered(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's number, the number of the word before it, and the texts' bounds."""
     found = find_words(texts, NOT_ALPHANUMERIC)
-    return word_hashes(texts, found), found.bounds
+    hashes = word_hashes(texts, found)
+    word = np.full(len(hashes), OTHER)
+    if len(vocabulary):
+        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+        word = np.where(vocabulary[at] == hashes, at + BEGINNING + 1, OTHER)
+    before = np.concatenate([[BEGINNING], word[:-1]])[: len(word)]
+    before[found.bounds[:-1][found.bounds[:-1] < len(word)]] = BEGINNING
+    return before, word, found.bounds
+
+
+def _distinct(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The different values of each text."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((values, text))
+    values, text = values[order], text[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
+    return lists(values[new].view(np.int64), np.searchsorted(text[new], np.arange(len(bounds))))
 
 
 def strongest_passages(ratios: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -60,25 +85,83 @@ def strongest_passages(ratios: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit(sample: pd.DataFrame) -> ToxicityModel:
-    """Models from ``text`` and 0/1 ``label``; the curve is fitted on folds left out of the counts."""
-    texts = text_bytes(pa.array(sample["text"], pa.string()))
-    hashes, bounds = _words(texts)
-    labels = sample["label"].to_numpy(float)
-    sizes, fold = np.diff(bounds), np.arange(len(labels)) % FOLDS
-    features = np.zeros((len(labels), len(PASSAGE_WORDS)))
-    for k in range(FOLDS):
-        inside = np.repeat(fold != k, sizes)
-        limits = lambda chosen: np.concatenate([[0], np.cumsum(sizes[chosen])])
-        part = kneser_ney.fit(hashes[inside], limits(fold != k), labels[fold != k])
-        features[fold == k] = strongest_passages(kneser_ney.log_ratios(part, hashes[~inside]), limits(fold == k))
-    return ToxicityModel(kneser_ney.fit(hashes, bounds, labels), fit_logistic(features, labels, PRIOR))
+def _features(texts: Texts, vocabulary: np.ndarray, models: kneser_ney.ClassModels) -> np.ndarray:
+    before, word, bounds = _numbered(texts, vocabulary)
+    return strongest_passages(kneser_ney.log_ratios(models, before, word), bounds)
+
+
+def _vocabulary(sample: DataFrame) -> np.ndarray:
+    """Hashes of the words to tell apart, in ascending order."""
+
+    def words(texts: Texts) -> dict[str, object]:
+        found = find_words(texts, NOT_ALPHANUMERIC)
+        return {"words": _distinct(word_hashes(texts, found), found.bounds)}
+
+    found = annotate(sample, words, T.StructType([T.StructField("words", T.ArrayType(T.LongType()))]), keep=["number"])
+    counts = found.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    chosen = counts.where(F.col("texts") >= LEAST_TEXTS).orderBy(F.desc("texts"), "word").limit(MOST_WORDS)
+    return np.sort(chosen.select("word").toArrow().column("word").to_numpy().view(np.uint64))
+
+
+def _pair_counts(sample: DataFrame, vocabulary: np.ndarray) -> list[kneser_ney.PairCounts]:
+    """Counts without each of the folds, and at last those of all texts."""
+    n = len(vocabulary) + BEGINNING + 1
+    shared = sample.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def pairs_of(texts: Texts) -> dict[str, object]:
+        before, word, bounds = _numbered(texts, shared.value)
+        return {"pairs": _distinct(before * n + word, bounds)}
+
+    found = annotate(sample, pairs_of, T.StructType([T.StructField("pairs", T.ArrayType(T.LongType()))]), keep=["label", "fold"])
+    each = found.select("row.*", F.explode("pairs").alias("pair"))
+    sides = [(c, k) for k in range(FOLDS + 1) for c in (0, 1)]
+    counted = [F.count_if((F.col("label") == c) & (F.col("fold") != k)).alias(f"n{c}_{k}") for c, k in sides]
+    shared_dir(sample.sparkSession)
+    pairs = each.groupBy("pair").agg(*counted).checkpoint()
+    total = F.col(f"n0_{FOLDS}") + F.col(f"n1_{FOLDS}")
+    often = pairs.where(total > kneser_ney.PAIR_DISCOUNT).orderBy(total.desc(), "pair").limit(MOST_PAIRS).toArrow().sort_by("pair")
+    either = [F.count_if(F.col(f"n0_{k}") + F.col(f"n1_{k}") > 0).alias(f"n_{k}") for k in range(FOLDS + 1)]
+    seconds = pairs.groupBy((F.col("pair") % n).alias("word")).agg(*[F.count_if(F.col(f"n{c}_{k}") > 0).alias(f"n{c}_{k}") for c, k in sides], *either).toArrow()
+    firsts = pairs.groupBy(F.expr(f"pair div {n}").alias("word")).agg(*[F.sum(f"n{c}_{k}").alias(f"n{c}_{k}") for c, k in sides]).toArrow()
+
+    def by_word(table: pa.Table, column: str) -> np.ndarray:
+        out = np.zeros(n)
+        out[table.column("word").to_numpy()] = table.column(column).to_numpy()
+        return out
+
+    return [
+        kneser_ney.PairCounts(
+            np.stack([by_word(seconds, f"n{c}_{k}") for c in (0, 1)]),
+            by_word(seconds, f"n_{k}"),
+            np.stack([by_word(firsts, f"n{c}_{k}") for c in (0, 1)]),
+            often.column("pair").to_numpy(),
+            np.stack([often.column(f"n{c}_{k}").to_numpy() for c in (0, 1)]),
+        )
+        for k in range(FOLDS + 1)
+    ]
+
+
+def fit(sample: DataFrame) -> ToxicityModel:
+    """Models from ``number``, ``text`` and 0/1 ``label``; the curve is fitted on folds left out of the counts."""
+    sample = sample.withColumn("fold", F.pmod(F.xxhash64("number"), F.lit(FOLDS)))
+    vocabulary = _vocabulary(sample)
+    *parts, models = [kneser_ney.fit(counts) for counts in _pair_counts(sample, vocabulary)]
+    shared = sample.sparkSession.sparkContext.broadcast((vocabulary, parts))
+
+    def unseen(texts: Texts) -> dict[str, object]:
+        vocabulary, parts = shared.value
+        features = np.stack([_features(texts, vocabulary, part) for part in parts], axis=1)
+        return {"features": lists(features.ravel(), FOLDS * len(PASSAGE_WORDS) * np.arange(len(features) + 1))}
+
+    found = annotate(sample, unseen, T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))]), keep=["label", "fold"])
+    made = found.select("row.*", "features").toArrow()
+    features = made.column("features").combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, len(PASSAGE_WORDS))
+    features = features[np.arange(len(features)), made.column("fold").to_numpy()]
+    return ToxicityModel(vocabulary, models, fit_logistic(features, made.column("label").to_numpy().astype(float), PRIOR))
 
 
 def score_texts(texts: Texts, model: ToxicityModel) -> np.ndarray:
-    hashes, bounds = _words(texts)
-    features = strongest_passages(kneser_ney.log_ratios(model.ratios, hashes), bounds)
-    return sigmoid(features @ model.weights[:-1] + model.weights[-1])
+    return sigmoid(_features(texts, model.vocabulary, model.models) @ model.weights[:-1] + model.weights[-1])
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] | list[str] = ("doc_id",)) -> DataFrame:
@@ -90,7 +173,7 @@ def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] | list[st
 
 def fitted(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model of labelled documents outside the held-out fifth."""
-    return fit(sample_labelled(docs, labels.where(~in_fold(5, 0)).select("doc_id", F.col("toxic").alias("label")), SAMPLE_ROWS, per_label=True))
+    return fit(sample_labelled(docs, labels.where(~in_fold(5, 0)).select("doc_id", F.col("toxic").alias("label")), SAMPLE_ROWS))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

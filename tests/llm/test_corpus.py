@@ -6,7 +6,6 @@ import re
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ import corpus_pipeline
 from rhythmlake.llm import binary_packing, gated_network, kneser_ney, language, quality, recurrent_lm, toxicity
 from rhythmlake.llm.decontamination import benchmark_passages
 from rhythmlake.llm.fm_index import FMIndex
+from rhythmlake.llm.labelled import sample_labelled
 from rhythmlake.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from rhythmlake.llm.personal_data import find_spans
 from rhythmlake.llm.phrase_fingerprint import fingerprints, likeness, phrase_ends
@@ -172,23 +172,147 @@ def test_personal_data():
     ]
 
 
-def test_models_on_held_out_texts():
+def labelled(spark, rows):
+    return spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], ["number", "text", "label"])
+
+
+def test_models_on_held_out_texts(spark):
     # Made-up insults mark the toxic texts.
-    sample = pd.DataFrame([(prose(i, 60) + (" grumblehead " + prose(i + 1, 5)) * (i % 2), i % 2) for i in range(400)], columns=["text", "label"])
+    sample = labelled(spark, [(prose(i, 60) + (" grumblehead " + prose(i + 1, 5)) * (i % 2), i % 2) for i in range(400)])
     test = text_bytes(pa.array([prose(1000, 50), prose(1001, 50) + " Grumblehead!", ""]))
     scores = toxicity.score_texts(test, toxicity.fit(sample))
     assert scores[1] > 0.5 > max(scores[0], scores[2])
-    junk = pd.DataFrame([(prose(i, 60).replace(" ", "### " if i % 2 else " "), 1 - i % 2) for i in range(300)], columns=["text", "label"])
+    junk = labelled(spark, [(prose(i, 60).replace(" ", "### " if i % 2 else " "), 1 - i % 2) for i in range(300)])
     scores = quality.score_texts(text_bytes(pa.array([prose(1, 40), prose(2, 40).replace(" ", "### "), ""])), quality.fit(junk))
     assert scores[0] > 0.7 > scores[1]
-    spoken = pd.DataFrame([(prose(i, 40) if i % 2 else prose(i, 40).replace("w", "ü"), "ab"[i % 2]) for i in range(200)], columns=["text", "label"])
+    spoken = labelled(spark, [(prose(i, 40) if i % 2 else prose(i, 40).replace("w", "ü"), "ab"[i % 2]) for i in range(200)])
     model = language.fit(spoken)
     assert language.predict_texts(text_bytes(pa.array([prose(1, 300), prose(2, 9).replace("w", "ü")])), model)["lang"].tolist() == ["b", "a"]
-    empty = sample.iloc[:0]
-    nothing = text_bytes(pa.array(["a text", None]))
-    for made in (toxicity.score_texts(nothing, toxicity.fit(empty)), quality.score_texts(nothing, quality.fit(empty))):
-        assert ((made >= 0) & (made <= 1)).all()
-    assert kneser_ney.fit(np.empty(0, np.uint64), np.zeros(1, int), np.empty(0)).words.size == 0
+
+
+def test_toxic_expression_of_ordinary_words(spark):
+    """Both words are common in ordinary texts; only side by side are they an insult (a made-up one)."""
+    rows = []
+    for i in range(400):
+        words = prose(i, 80).split()
+        words[20], words[60] = "wet", "sock"
+        if i % 2:
+            words[30:32] = ["wet", "sock"]
+        rows.append((" ".join(words), i % 2))
+    model = toxicity.fit(labelled(spark, rows))
+    apart, together = prose(1000, 50).split(), prose(1001, 50).split()
+    apart[10], apart[30] = "sock", "wet"
+    together[10:12] = ["wet", "sock"]
+    scores = toxicity.score_texts(text_bytes(pa.array([" ".join(apart), " ".join(together)])), model)
+    assert scores[1] > 0.5 > scores[0]
+
+
+def test_pair_models_follow_the_formula(spark):
+    """Counts from tasks and the probabilities made of them, against plain dictionaries."""
+    chosen = random.Random(4)
+    texts = [(" ".join(chosen.choice("abcdefgh") for _ in range(60)), i % 2) for i in range(40)]
+    sample = labelled(spark, texts).withColumn("fold", F.lit(0))
+    vocabulary = toxicity._vocabulary(sample)
+    counts = toxicity._pair_counts(sample, vocabulary)[toxicity.FOLDS]
+    models = kneser_ney.fit(counts)
+    held = [{}, {}]
+    for text, label in texts:
+        words = text.split()
+        for pair in set(zip(["<"] + words, words)):
+            held[label][pair] = held[label].get(pair, 0) + 1
+    words = "abcdefgh"
+    number = dict(zip(words, toxicity._numbered(text_bytes(pa.array([" ".join(words)])), vocabulary)[1].tolist())) | {"<": toxicity.BEGINNING}
+    n = len(words) + 2
+    before = lambda pairs, w: len({v for v, x in pairs if x == w})
+    either = {**held[0], **held[1]}
+    for label in (0, 1):
+        for v in "<" + words:
+            for w in words:
+                shared = (before(either, w) + 0.5) / (len(either) + 0.5 * n)
+                taken = {x: max(before(held[label], x) - kneser_ney.WORD_DISCOUNT, 0) / len(held[label]) for x in words}
+                word = taken[w] + (1 - sum(taken.values())) * shared
+                after = kneser_ney.PRIOR_TEXTS + sum(c for (first, _), c in held[label].items() if first == v)
+                own = {x: max(held[label].get((v, x), 0) - kneser_ney.PAIR_DISCOUNT, 0) / after for x in words}
+                got = kneser_ney.probabilities(models, np.array([number[v]]), np.array([number[w]]))[label, 0]
+                assert got == pytest.approx(own[w] + (1 - sum(own.values())) * word)
+        every = kneser_ney.probabilities(models, np.full(n, number["a"]), np.arange(n))[label]
+        assert every.sum() == pytest.approx(1)
+
+
+def test_quality_sums_all_pairs_of_features():
+    generator = np.random.default_rng(1)
+    n = quality.BUCKETS + quality.STRUCTURE
+    model = quality.QualityModel(0.3, generator.normal(size=n), generator.normal(size=(n, quality.FACTORS)))
+    features = quality.features_of(text_bytes(pa.array([prose(1, 9) + "!", "", "One\nTwo one"])))
+    got, _ = quality._outputs(model, features)
+    for i, (a, b) in enumerate(zip(features.bounds, features.bounds[1:])):
+        active = list(zip(features.index[a:b], features.value[a:b]))
+        want = model.bias + sum(model.weights[f] * x for f, x in active)
+        want += sum(model.factors[f] @ model.factors[g] * x * y for (f, x), (g, y) in combinations(active, 2))
+        assert got[i] == pytest.approx(want, rel=1e-4)
+
+
+def test_language_filters_slide_over_the_whole_text():
+    generator = np.random.default_rng(2)
+    filters = [generator.normal(size=(width, 256, language.FILTERS)) for width in language.WIDTHS]
+    model = language.LanguageModel(["a", "b"], filters, generator.normal(size=(len(filters) * language.FILTERS, 2)), np.zeros(2))
+    text = prose(5, 150)
+    found = language.predict_texts(text_bytes(pa.array(["x", text])), model)
+    logits = []
+    for start in range(0, len(text), language.WINDOW_BYTES):
+        data = text.encode()[start : start + language.WINDOW_BYTES + 3].ljust(language.WINDOW_BYTES + 3, b"\0")
+        pooled = [
+            max(0, *(sum(table[j, data[at + j], f] for j in range(width)) for at in range(language.WINDOW_BYTES)))
+            for width, table in zip(language.WIDTHS, filters)
+            for f in range(language.FILTERS)
+        ]
+        logits.append(np.array(pooled) @ model.output)
+    share = np.exp(np.mean(logits, axis=0))
+    assert found["score"][1] == pytest.approx(max(share / share.sum()), rel=1e-6)
+
+
+def odd_documents(spark, n):
+    """Null ids, null and empty texts, repeated rows, and columns named like the operators' own."""
+    rows = [(None if i % 9 == 8 else i % 40, [None, "", prose(i % 30, 30)][min(i % 7, 2)], "en", 1.0, "x", True) for i in range(n)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, row string, label boolean")
+
+
+@pytest.mark.parametrize("n_docs, n_labels", [(0, 0), (80, 0), (0, 20), (80, 20)])
+def test_scores_with_few_or_no_labels(spark, n_docs, n_labels):
+    """Without labels, or without documents, every operator still answers for each row."""
+    docs = odd_documents(spark, n_docs)
+    labels = spark.createDataFrame([(i, i % 2, i % 3 // 2) for i in range(n_labels)], "doc_id long, quality int, toxic int")
+    toxic = toxicity.score(docs, toxicity.fitted(docs, labels)).collect()
+    good = quality.score(docs, quality.fit(sample_labelled(docs, labels.selectExpr("doc_id", "quality as label"), 10))).collect()
+    spoken = language.predict(docs, language.fit(sample_labelled(docs, labels.selectExpr("doc_id", "'en' as label"), 10))).collect()
+    assert len(toxic) == len(good) == len(spoken) == n_docs
+    assert all(0 <= r.score <= 1 for r in [*toxic, *good, *spoken])
+    if not n_labels:
+        assert len({r.score for r in toxic}) <= 1 and len({r.score for r in good}) <= 1 and {r.lang for r in spoken} <= {"und"}
+
+
+@pytest.mark.parametrize("n", [0, 60])
+def test_all_stages_on_odd_rows(spark, scratch, n):
+    docs = odd_documents(spark, n)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(n // 3)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, prose(3, 30)), (2, None)][:n], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        before = docs
+        docs = stage(spark, docs, scratch)
+        if name != "packing":
+            assert docs.columns == before.columns
+    packed = docs.collect()
+    assert (len(packed) > 0) == (n > 0)
+    # The benchmark item is a text of the document with this id; its other text is empty.
+    assert sum(r.length for r in packed if r.doc_id == 3) == min(n, 1)
+
+
+def test_rare_labels_have_examples(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(600)])
+    labels = spark.range(600).selectExpr("id as doc_id", "if(id < 3, 'rare', 'common') as label")
+    found = sample_labelled(docs, labels, 50).groupBy("label").count().collect()
+    assert dict(map(tuple, found)) == {"rare": 3, "common": 50}
 
 
 def test_network_learns_and_is_a_distribution():
