@@ -1,8 +1,10 @@
 """The corpus operators against plain versions, on small rows made here. All texts, names and numbers are made up."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -331,7 +333,13 @@ def test_document_scores(spark):
     found = {r.doc_id: r for r in score_documents(docs).collect()}
     assert len(found) == 33
     assert (found[30].n_tokens, found[31].n_tokens, found[32].n_tokens, found[32].n_known) == (1, 1, 3, 1)
-    assert all(r.score < 0 and r.base_score < 0 for r in found.values())
+    assert all(r.score < 0 for r in found.values())
+    split = [[*(t or "").lower().split(), "</s>"] for t in texts]
+    counts = Counter(w for i, words in enumerate(split) if i % 7 != 2 and i != 32 for w in words)
+    n = counts.total()
+    for i, words in enumerate(split):
+        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(words), sum(w in counts for w in words), n)
+        assert found[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + len(counts) + 1)) for w in words))
     assert found[30].score == pytest.approx(found[31].score)
 
 
