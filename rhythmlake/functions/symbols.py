@@ -48,6 +48,9 @@ ARRHYTHMIA_SYMBOLS: tuple[str, ...] = ("V", "E", "F", "A", "a", "J", "S", "e", "
 VENTRICULAR_SYMBOLS: tuple[str, ...] = ("V", "E", "F")
 ATRIAL_SYMBOLS: tuple[str, ...] = ("A", "a", "J", "S", "j")
 
+# Symbols that mark a heartbeat; other marks note rhythm, noise or signal quality.
+BEAT_SYMBOLS: tuple[str, ...] = ("N", "L", "R", "A", "a", "J", "S", "V", "F", "e", "j", "E", "/", "f", "Q")
+
 # Symbols the exploration heart-rate series counts as beats.
 EXPLORATION_BEAT_SYMBOLS: tuple[str, ...] = ("N", "L", "R", "A", "V", "F", "J")
 

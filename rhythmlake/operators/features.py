@@ -94,6 +94,18 @@ def _merge_moments(acc: Column, x: Column) -> Column:
     return F.when(x["n"] == 0, acc).when(acc["n"] == 0, x.dropFields("types")).otherwise(merged)
 
 
+def window_starts(pane: Column, spec: WindowSpec) -> Column:
+    """Starts of the windows that contain the pane beginning at ``pane``, all in microseconds.
+
+    Window starts are multiples of the slide; a pane [p, p + pane) lies in
+    [s, s + size) for every such s in [p + pane - size, p].
+    """
+    first_end = pane + F.lit(spec.pane_us - spec.size_us)
+    lo = first_end + F.pmod(-first_end, F.lit(spec.slide_us))
+    hi = _floor_to(pane, spec.slide_us)
+    return F.when(lo <= hi, F.sequence(lo, hi, F.lit(spec.slide_us))).otherwise(F.array().cast("array<bigint>"))
+
+
 def _sliding(samples: DataFrame, spec: WindowSpec) -> DataFrame:
     pane_us = spec.pane_us
     pane = _floor_to(_event_micros(samples), pane_us)
@@ -108,14 +120,7 @@ def _sliding(samples: DataFrame, spec: WindowSpec) -> DataFrame:
         F.count_if(F.col("is_arrhythmia")).alias("flagged"),
         F.collect_set(_flagged_symbol()).alias("types"),
     )
-    # Window starts are multiples of the slide; a pane [p, p + pane) lies in
-    # [s, s + size) for every such s in [p + pane - size, p].
-    p = F.col("_p")
-    first_end = p + F.lit(pane_us - spec.size_us)
-    lo = first_end + F.pmod(-first_end, F.lit(spec.slide_us))
-    hi = _floor_to(p, spec.slide_us)
-    starts = F.when(lo <= hi, F.sequence(lo, hi, F.lit(spec.slide_us))).otherwise(F.array().cast("array<bigint>"))
-    expanded = panes.select("*", F.explode(starts).alias("_ws"))
+    expanded = panes.select("*", F.explode(window_starts(F.col("_p"), spec)).alias("_ws"))
     zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
     windows = expanded.groupBy("patient_id", "_ws").agg(
         F.sum("rows").alias("sample_count"),
@@ -170,3 +175,32 @@ def tumbling_window_features(samples: DataFrame, size_s: int = 30) -> DataFrame:
     return window_features(samples, WindowSpec(size_s, size_s))
 
 
+
+
+#: Larger sketches are more exact: with this size, ranks are within 1 % of the rows nearly always.
+SKETCH_SIZE = 400
+
+
+def amplitude_quantiles(samples: DataFrame, spec: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
+    """Median and 95th percentile of ``channel_0`` for each patient and window, estimated.
+
+    Each pane's amplitudes are summed up in one sketch, and a window merges the
+    sketches of its panes. Null and NaN amplitudes don't count.
+    """
+    known = samples.where(F.col("channel_0").isNotNull() & ~F.isnan("channel_0"))
+    pane = _floor_to(_event_micros(known), spec.pane_us).alias("_p")
+    panes = known.groupBy("patient_id", pane).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("channel_0", SKETCH_SIZE).alias("sketch")
+    )
+    expanded = panes.select("patient_id", "n", "sketch", F.explode(window_starts(F.col("_p"), spec)).alias("_ws"))
+    windows = expanded.groupBy("patient_id", "_ws").agg(
+        F.sum("n").alias("amplitudes"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+    )
+    return windows.select(
+        "patient_id",
+        F.timestamp_micros("_ws").alias("window_start"),
+        F.timestamp_micros(F.col("_ws") + F.lit(spec.size_us)).alias("window_end"),
+        "amplitudes",
+        F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median_channel_0"),
+        F.kll_sketch_get_quantile_double("sketch", F.lit(0.95)).alias("p95_channel_0"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,3 +127,29 @@ def summary_upsert(summary_log: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored summaries with the fresh dates replaced and every other date unchanged."""
     kept = summary_log.join(fresh.select("report_date"), "report_date", "left_anti")
     return kept.select(*fresh.columns).unionByName(fresh)
+
+
+#: A day's patients are kept as a sketch of 2 to this power registers: estimates are within 2 % nearly always.
+PATIENT_SKETCH = 14
+
+
+def daily_patients(alerts: DataFrame) -> DataFrame:
+    """For each date with alerts, a sketch of its patients that can be merged with those of other dates."""
+    return with_report_date(alerts).groupBy("report_date").agg(F.hll_sketch_agg("patient_id", PATIENT_SKETCH).alias("patients"))
+
+
+def active_patients(days: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
+    """About how many different patients had alerts in the days up to each date, from ``daily_patients`` alone.
+
+    Dates run from the first to the last with alerts. Each sketch goes to the dates
+    that it counts for, so no alert is read.
+    """
+    last = days.agg(F.max("report_date")).scalar()
+    counted = days.select("report_date", "patients", F.explode(F.array(*[F.lit(n) for n in spans])).alias("days"))
+    until = F.least(F.expr("date_add(report_date, days - 1)"), last)
+    spread = counted.select(F.explode(F.sequence("report_date", until)).alias("report_date"), "days", "patients")
+    merged = spread.groupBy("report_date", "days").agg(F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients_approx"))
+    first = days.agg(F.min("report_date").alias("first"), F.max("report_date").alias("last"))
+    every = first.select(F.explode(F.sequence("first", "last")).alias("report_date"), F.array(*[F.lit(n) for n in spans]).alias("spans"))
+    every = every.select("report_date", F.explode("spans").alias("days"))
+    return every.join(merged, ["report_date", "days"], "left").select("report_date", "days", F.coalesce("patients_approx", F.lit(0)).cast("long").alias("patients_approx"))

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rhythmlake.config import DEFAULT_THRESHOLDS, DEFAULT_WINDOW, Thresholds, WindowSpec
+from rhythmlake.operators import received
 from rhythmlake.operators.alerts import alert_rows, split_by_contract
+from rhythmlake.operators.beats import rr_variability as _rr_variability
+from rhythmlake.operators.features import amplitude_quantiles as _amplitude_quantiles
 from rhythmlake.operators.features import tumbling_window_features as _tumbling
 from rhythmlake.operators.features import window_features as _window_features
 from rhythmlake.operators.rules import classify_metrics as _classify_metrics
@@ -15,7 +18,7 @@ from rhythmlake.operators.rules import rule_counts as _rule_counts
 from rhythmlake.schemas import DETECTION_FIELDS
 from rhythmlake.session import detection_dir, use_utc
 from rhythmlake.sinks.detection import store_detection
-from rhythmlake.sources.messages import decode_messages, rejected_messages as _rejected
+from rhythmlake.sources.messages import classify_messages, decode_messages, rejected_messages as _rejected
 from rhythmlake.sources.tables import read_table
 
 
@@ -101,3 +104,34 @@ def batch_detection(spark: SparkSession, tables: str, out: str | None = None) ->
     share, under the shared folder); a rerun over ``tables`` replaces its rows.
     """
     return store_detection(detect(spark, tables), out or detection_dir(spark), tables)
+
+
+def rr_variability(spark: SparkSession, tables: str) -> DataFrame:
+    """True beat-to-beat variability of every patient window, graded for possible atrial fibrillation."""
+    use_utc(spark)
+    return _rr_variability(decode_messages(messages(spark, tables), ["patient_id", "annotation"]))
+
+
+def amplitude_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """A typical and a peak amplitude of every patient window."""
+    use_utc(spark)
+    return _amplitude_quantiles(decode_messages(messages(spark, tables), ["patient_id", "channel_0"]))
+
+
+def _arrived_samples(spark: SparkSession, tables: str) -> DataFrame:
+    """Decoded messages with ``arrival``, by which the broker's rows are in order."""
+    use_utc(spark)
+    arrival = F.struct("timestamp", "topic", "partition", "offset").alias("arrival")
+    rows = read_table(spark, tables, "messages").select("value", arrival)
+    read = ["patient_id", "sample_index", "channel_0", "channel_1", "sampling_rate", "annotation"]
+    return classify_messages(rows, read, broker=["arrival"]).where("reject_reason is null")
+
+
+def received_recordings(spark: SparkSession, tables: str) -> DataFrame:
+    """Received messages put together as recordings: each sample once, losses marked."""
+    return received.received_recordings(_arrived_samples(spark, tables))
+
+
+def unplaced_samples(spark: SparkSession, tables: str) -> DataFrame:
+    """Decoded messages that no recording can take, counted by what they lack."""
+    return received.unplaced_samples(_arrived_samples(spark, tables))

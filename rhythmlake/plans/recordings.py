@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rhythmlake.config import DEFAULT_THRESHOLDS, DEFAULT_WINDOW, Thresholds, WindowSpec
+from rhythmlake.operators import beats
 from rhythmlake.operators import recordings as rec
 from rhythmlake.operators.features import window_features
 from rhythmlake.operators.rules import classify_windows
@@ -145,3 +146,28 @@ def archive_detection(
     use_utc(spark)
     windows = archive_detection_windows(annotated_samples(spark, tables), base_instant(base_time))
     return store_detection(windows, out or detection_dir(spark), f"{tables} from {base_time or DEFAULT_BASE_TIME}")
+
+
+def beat_detection(spark: SparkSession, tables: str) -> DataFrame:
+    """Heartbeats found in the stored signals, for recordings without expert marks."""
+    return beats.detect_beats(signals(spark, tables), records(spark, tables))
+
+
+def _beats(spark: SparkSession, tables: str) -> DataFrame:
+    return beats.annotated_beats(annotations(spark, tables), records(spark, tables))
+
+
+def ectopic_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of successive ventricular or atrial beats in every recording."""
+    return beats.ectopic_runs(beats.beat_runs(_beats(spark, tables)))
+
+
+def holter_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every recording in one row for the cardiologist."""
+    marked = _beats(spark, tables)
+    return beats.holter_report(marked, beats.beat_runs(marked), records(spark, tables))
+
+
+def ectopic_strips(spark: SparkSession, tables: str, lead_in_s: int = 3, length_s: int = 10) -> DataFrame:
+    """The two-lead signal strip around every ectopic run, for a clinician to look at."""
+    return beats.ectopic_strips(beats.beat_runs(_beats(spark, tables)), signals(spark, tables), lead_in_s, length_s)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rhythmlake.operators import history, monitor, reports
 from rhythmlake.operators.alerts import alert_dedup as _alert_dedup
 from rhythmlake.operators.alerts import alert_episodes as _alert_episodes
+from rhythmlake.operators.alerts import alert_episodes_daily as _alert_episodes_daily
 from rhythmlake.schemas import ALERT_LOG_SCHEMA, SUMMARY_LOG_SCHEMA, WINDOW_LOG_SCHEMA
 from rhythmlake.session import run_dir, use_utc
 from rhythmlake.sinks.tables import overwrite_partitions
@@ -63,6 +64,11 @@ def alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
     return _alert_episodes(alert_log(spark, tables))
 
 
+def alert_episodes_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Alert episodes by UTC day and type, which a report should show instead of overlapping windows."""
+    return _alert_episodes_daily(alert_episodes(spark, tables))
+
+
 # Daily report
 
 
@@ -74,6 +80,24 @@ def daily_unique_patients_approx(spark: SparkSession, tables: str) -> DataFrame:
     return reports.daily_unique_patients_approx(alert_log(spark, tables))
 
 
+def add_daily_patients(alerts: DataFrame, folder: str) -> None:
+    """Store one summary of the patients for each date that ``alerts`` covers; other dates stay as they are.
+
+    Give it the whole of a new day's alerts; those of earlier days needn't be read again.
+    """
+    overwrite_partitions(reports.daily_patients(alerts), folder, ["report_date"])
+
+
+def active_alert_patients(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """About how many patients had alerts in the week and month up to each day.
+
+    Summaries of the stored alerts' days go to ``folder`` (default: a new one), and the answer comes from all it holds.
+    """
+    folder = folder or run_dir(spark, "daily_patients")
+    add_daily_patients(alert_log(spark, tables), folder)
+    return reports.active_patients(spark.read.schema("patients binary, report_date date").parquet(folder))
+
+
 def severe_alert_counts(spark: SparkSession, tables: str) -> DataFrame:
     return reports.severe_alert_counts(alert_log(spark, tables))
 

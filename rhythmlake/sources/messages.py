@@ -54,7 +54,9 @@ def parse_event_time(ts_text: Column) -> Column:
     return F.when(ts_text.rlike(ISO_WITH_OFFSET), F.try_to_timestamp(ts_text))
 
 
-def classify_messages(raw: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+def classify_messages(
+    raw: DataFrame, fields: Sequence[str] | None = None, broker: Sequence[str] = ("partition", "offset")
+) -> DataFrame:
     """Parse every broker row once and attach a rejection reason.
 
     Adds the requested message fields (default: all ten), ``event_time`` and
@@ -62,12 +64,12 @@ def classify_messages(raw: DataFrame, fields: Sequence[str] | None = None) -> Da
     null or of the wrong type becomes null without rejecting the row (a text
     field keeps a value of another type as its JSON text); only a value that is
     not one complete UTF-8 JSON object ('malformed') or a missing or invalid
-    timestamp ('bad_timestamp') rejects it. The broker ``partition``
-    and ``offset`` are kept when present.
+    timestamp ('bad_timestamp') rejects it. The ``broker`` columns
+    are kept when present.
     """
     names = list(fields) if fields is not None else list(MESSAGE_FIELD_NAMES)
     text = raw["value"].cast("string")
-    keep = [c for c in ("partition", "offset") if c in raw.columns]
+    keep = [c for c in broker if c in raw.columns]
     # Parse once: exploding a one-element array materialises the parsed objects,
     # so filters on them are not pushed below the parse (which would repeat it).
     once = F.explode(F.array(F.struct(text.alias("_raw"), _parse_objects(text, _parse_schema(names)).alias("_objects"))))

@@ -12,6 +12,7 @@ import pandas as pd
 
 TABLES = [
     "messages", "signals", "annotations", "records", "archive_files", "window_log", "alert_log", "summary_log",
+    "archive_mirror",
 ]
 # Columns rounded to two decimals; the two engines round halfway doubles differently.
 ROUNDED_2 = {"rr_std_ms", "rr_variability_ms"}

@@ -23,6 +23,13 @@ QUERIES = {
     "top_annotations": recordings.top_annotations,
     "heart_rate_series": recordings.heart_rate_series,
     "heart_rate_summary": recordings.heart_rate_summary,
+    "ectopic_runs": recordings.ectopic_runs,
+    "holter_report": recordings.holter_report,
+    "rr_variability": detection.rr_variability,
+    "received_recordings": detection.received_recordings,
+    "unplaced_samples": detection.unplaced_samples,
+    "archive_verify": archive.archive_verify,
+    "alert_episodes_daily": stored.alert_episodes_daily,
     "archive_audit": archive.archive_audit,
     "alert_dedup": stored.alert_dedup,
     "window_log_latest": stored.window_log_latest,
