@@ -103,7 +103,7 @@ def batch_detection(spark: SparkSession, tables: str, out: str | None = None) ->
     ``out`` is the folder of the detection tables (default: one that all runs
     share, under the shared folder); a rerun over ``tables`` replaces its rows.
     """
-    return store_detection(detect(spark, tables), out or detection_dir(spark), tables)
+    return store_detection(detect(spark, tables), out or detection_dir(spark), tables, whole=True)
 
 
 def rr_variability(spark: SparkSession, tables: str) -> DataFrame:

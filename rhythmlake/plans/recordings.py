@@ -145,7 +145,7 @@ def archive_detection(
     """
     use_utc(spark)
     windows = archive_detection_windows(annotated_samples(spark, tables), base_instant(base_time))
-    return store_detection(windows, out or detection_dir(spark), f"{tables} from {base_time or DEFAULT_BASE_TIME}")
+    return store_detection(windows, out or detection_dir(spark), f"{tables} from {base_time or DEFAULT_BASE_TIME}", whole=True)
 
 
 def beat_detection(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from rhythmlake.operators.alerts import alert_episodes_daily as _alert_episodes_
 from rhythmlake.schemas import ALERT_LOG_SCHEMA, SUMMARY_LOG_SCHEMA, WINDOW_LOG_SCHEMA
 from rhythmlake.session import run_dir, use_utc
 from rhythmlake.sinks.tables import overwrite_partitions
-from rhythmlake.sources.tables import read_declared, read_or_empty, table_path
+from rhythmlake.sources.tables import read_declared, read_if_written, read_or_empty, table_path
 
 WINDOW_KEY = ("patient_id", "window_start")
 
@@ -135,7 +135,7 @@ def write_daily_report(
     overwrite); a rerun for the same dates changes nothing but ``generated_at``.
     Returns the rows written.
     """
-    stored = read_or_empty(spark, summary_table, SUMMARY_LOG_SCHEMA)
+    stored = read_if_written(spark, summary_table, SUMMARY_LOG_SCHEMA)
     lo = F.lit(first_date).cast("date") if first_date is not None else None
     hi = F.lit(last_date).cast("date") if last_date is not None else None
     # The summary table is both read and rewritten: cut the lineage first

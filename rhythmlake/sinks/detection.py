@@ -2,8 +2,9 @@
 
 A run writes into folders of its own and counts once its last write is done: a
 row for each patient it covered in ``runs``. Readers take every patient's latest
-run of an input. So a rerun replaces all it wrote before, also where it finds
-no alert any more; other patients and inputs keep their rows, and a run that
+run of an input, and none from before the last run over the whole input. So a
+rerun replaces all it wrote before, also where it finds no alert or no patient any
+more; other patients and inputs keep their rows, and a run that
 fails half-way changes nothing. Nothing is deleted: folders of runs that no
 reader takes any more may be removed when no job reads them.
 """
@@ -27,10 +28,22 @@ SCHEMAS = {
     "rejected_alerts": T.StructType([*_ALERTS, T.StructField("reject_reason", T.StringType())]),
 }
 
+RUNS = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("patient_id", T.StringType()),
+        T.StructField("run", T.StringType()),
+        T.StructField("whole", T.BooleanType()),
+        T.StructField("stored_at", T.TimestampType()),
+    ]
+)
 
-def store_detection(classified: DataFrame, folder: str, source: str) -> DataFrame:
+
+def store_detection(classified: DataFrame, folder: str, source: str, whole: bool = False) -> DataFrame:
     """Store classified windows and their alerts as the latest run over the input named ``source``.
 
+    A run over the ``whole`` input also replaces patients that it doesn't find any more.
+
     The windows are computed once, for the audit table; alerts derive from its
     stored rows, so both carry the same ``processing_ts``. Returns those rows.
     """
@@ -46,10 +59,12 @@ def store_detection(classified: DataFrame, folder: str, source: str) -> DataFram
     valid, rejected = split_by_contract(alert_rows(audit))
     write(valid, "alerts")
     write(rejected, "rejected_alerts")
-    covered = audit.select(F.lit(source).alias("source"), "patient_id").distinct()
-    covered.select("*", F.lit(run).alias("run"), F.current_timestamp().alias("stored_at")).write.mode("append").parquet(
-        f"{folder}/runs"
-    )
+    covered = audit.select("patient_id")
+    if whole:
+        # So that a run which finds nothing counts as well.
+        covered = covered.union(spark.createDataFrame([(None,)], "patient_id string"))
+    values = [F.lit(source).alias("source"), "patient_id", F.lit(run).alias("run"), F.lit(whole).alias("whole")]
+    covered.distinct().select(*values, F.current_timestamp().alias("stored_at")).write.mode("append").parquet(f"{folder}/runs")
     return audit
 
 
@@ -58,11 +73,10 @@ def read_detection(spark: SparkSession, folder: str, table: str) -> DataFrame:
     schema = SCHEMAS[table]
     partitions = [T.StructField("run", T.StringType()), T.StructField("window_date", T.DateType())]
     rows = spark.read.schema(T.StructType([*schema.fields, *partitions])).parquet(f"{folder}/{table}").alias("rows")
-    latest = (
-        spark.read.parquet(f"{folder}/runs")
-        .groupBy("source", "patient_id")
-        .agg(F.max(F.struct("stored_at", "run")).alias("last"))
-        .alias("latest")
-    )
+    runs = spark.read.schema(RUNS).parquet(f"{folder}/runs")
+    newest = F.max(F.struct("stored_at", "run"))
+    complete = runs.where("whole").groupBy("source").agg(newest.alias("complete"))
+    latest = runs.groupBy("source", "patient_id").agg(newest.alias("last")).join(complete, "source", "left")
+    latest = latest.where("complete is null or last >= complete").alias("latest")
     same = (F.col("rows.run") == F.col("latest.last.run")) & F.col("rows.patient_id").eqNullSafe(F.col("latest.patient_id"))
     return rows.join(latest, same).select("latest.source", *[f"rows.{c}" for c in schema.names], "rows.window_date")

@@ -28,15 +28,21 @@ def _parse_schema(fields: Sequence[str]) -> T.StructType:
     return T.StructType([f for f in MESSAGE_FIELDS.fields if f.name in wanted])
 
 
-def _parse_objects(text: Column, schema: T.StructType) -> Column:
-    """The objects in a message's text; null or another number than one if it isn't a single object.
+def _parse_marked(text: Column, schema: T.StructType) -> Column:
+    """A message's text parsed as the first element of an array, whose second names the text's length.
 
-    The parser ignores what follows the first value. Between brackets the text
-    is one array, so text behind an object is an error and a second object a
-    second element. Only a stray closing bracket needs a look of its own.
+    The parser ignores what follows the first value. Only if both elements come out,
+    and no others, nothing in the text closed or lengthened the array.
     """
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), PARSE_OPTIONS)
-    return F.when(F.endswith(F.btrim(text, F.lit(" \t\r\n")), F.lit("}")), objects)
+    array = F.concat(F.lit("["), text, F.lit(',{"_length":'), F.octet_length(text).cast("string"), F.lit("}]"))
+    marked = T.StructType([*schema.fields, T.StructField("_length", T.IntegerType())])
+    return F.from_json(array, T.ArrayType(marked), PARSE_OPTIONS)
+
+
+def _single_object(elements: str, text: str) -> Column:
+    """The message's object; null if its text isn't one complete object."""
+    whole = (F.size(elements) == 2) & (F.get(elements, 1)["_length"] == F.octet_length(text))
+    return F.when(whole, F.get(elements, 0))
 
 
 def _field(field: T.StructField) -> Column:
@@ -45,7 +51,11 @@ def _field(field: T.StructField) -> Column:
     if not isinstance(field.dataType, T.DoubleType):
         return value.alias(field.name)
     finite = F.abs(value) < F.lit(float("inf"))
-    quoted = F.col("_raw").rlike(rf'"{field.name}"\s*:\s*"')
+    # Only the message's own fields count, so objects within it are taken out first, the innermost before the outer.
+    own = F.regexp_extract("_raw", r"(?s)^\s*\{(.*)\}\s*$", 1)
+    for _ in range(3):
+        own = F.regexp_replace(own, r"\{[^{}]*\}", "0")
+    quoted = own.rlike(rf'"{field.name}"\s*:\s*"')
     return F.when(finite | ~quoted, value).alias(field.name)
 
 
@@ -72,9 +82,9 @@ def classify_messages(
     keep = [c for c in broker if c in raw.columns]
     # Parse once: exploding a one-element array materialises the parsed objects,
     # so filters on them are not pushed below the parse (which would repeat it).
-    once = F.explode(F.array(F.struct(text.alias("_raw"), _parse_objects(text, _parse_schema(names)).alias("_objects"))))
+    once = F.explode(F.array(F.struct(text.alias("_raw"), _parse_marked(text, _parse_schema(names)).alias("_elements"))))
     df = raw.select(*keep, once.alias("_p")).select(
-        *keep, "_p._raw", F.when(F.size("_p._objects") == 1, F.get("_p._objects", 0)).alias("_m")
+        *keep, "_p._raw", _single_object("_p._elements", "_p._raw").alias("_m")
     )
     malformed = F.col("_m").isNull() | ~F.is_valid_utf8(F.col("_raw"))
     event_time = parse_event_time(F.col("_m.timestamp"))

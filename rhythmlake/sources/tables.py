@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,9 +34,19 @@ def read_or_empty(
 ) -> DataFrame:
     """As ``read_declared``, but a table that is missing or can't be read is empty.
 
-    For live panels and for output that may not have been written yet.
+    For live panels only: what a job builds on is read with ``read_if_written``.
     """
     try:
         return read_declared(spark, path, schema, fmt, **options)
     except (Py4JJavaError, PySparkException):
         return spark.createDataFrame([], schema)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """As ``read_declared``, but a table that nothing was written to yet is empty; one that can't be read raises."""
+    try:
+        return read_declared(spark, path, schema, fmt)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)

@@ -59,3 +59,16 @@ def test_recordings_share_the_store(spark, scratch):
     assert stored.count() == later.count() > 0
     assert read_detection(spark, scratch, "audit").count() == 2 * stored.count()
     assert read_detection(spark, scratch, "alerts").count() == 2 * stored.where("requires_alert").count()
+
+
+def test_run_over_the_whole_input_replaces_patients_it_lacks(spark, scratch):
+    for patient in ("A", "B"):
+        store_detection(windows(spark, patient, "V"), scratch, "ward")
+    store_detection(windows(spark, "A", "V"), scratch, "clinic")
+    patients = lambda source: {r.patient_id for r in read_detection(spark, scratch, "audit").where(F.col("source") == source).collect()}
+    store_detection(windows(spark, "B", "V"), scratch, "ward", whole=True)
+    assert patients("ward") == {"B"} and patients("clinic") == {"A"}
+    store_detection(windows(spark, "C", "V"), scratch, "ward")
+    assert patients("ward") == {"B", "C"}
+    store_detection(windows(spark, "B", "V").limit(0), scratch, "ward", whole=True)
+    assert patients("ward") == set() and patients("clinic") == {"A"}

@@ -67,6 +67,12 @@ def test_strict_values(spark):
         ("{%s}{%s}", "malformed"),
         ("{%s},{%s}", "malformed"),
         ("{%s}]", "malformed"),
+        ("{%s}]}", "malformed"),
+        ('{%s}],{"x":1}', "malformed"),
+        ('{%s}] {"a":}', "malformed"),
+        ('{%s,"x":1},"y":{"z":1}', "malformed"),
+        ('{%s, "channel_0": NaN, "note": {"channel_0": "a"}}', ("nan", None)),
+        ('{%s, "channel_0": NaN, "note": {"more": {"channel_0": "a"}, "b": 1}}', ("nan", None)),
         ("[{%s}]", "malformed"),
         ("{%s, 'patient_id': 'P1'}", "malformed"),
         ("", "malformed"),

@@ -1,7 +1,9 @@
 """Laws of the stored-table jobs, on the odd tables and on small built inputs."""
 
 import datetime as dt
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from rhythmlake.operators import reports
@@ -126,3 +128,11 @@ def test_heart_rate_grid_edges(spark):
     out = {(r["patient_id"], r["time_s"]): r["beats"] for r in heart_rate_series(anns, recs).collect()}
     assert sorted(out) == [("R60", t) for t in range(0, 30, 5)]
     assert out[("R60", 0)] == 2 and out[("R60", 5)] == 0
+
+
+def test_unreadable_summary_table_is_no_empty_one(spark, scratch):
+    """New ids must not start over because the stored ones can't be read."""
+    (Path(scratch) / "summary").mkdir()
+    (Path(scratch) / "summary" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="parquet|PARQUET|footer|Parquet"):
+        stored.write_daily_report(spark, data_dir("sf0.001"), f"{scratch}/summary")
