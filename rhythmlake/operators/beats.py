@@ -23,6 +23,10 @@ CHUNK_S, MARGIN_S = 60, 8
 BASELINE_S, COMPLEX_S, REFRACTORY_S = 0.6, 0.1, 0.25
 #: A beat's slope energy exceeds this part of what is usual around it: the median of the largest energies of nearby blocks.
 ENERGY_SHARE, BLOCK_S, BLOCKS = 0.2, 2, 5
+#: Seconds around an R peak that hold the beat with its baseline, and those that hold its complex alone.
+BEAT_SPAN_S, COMPLEX_SPAN_S = (-0.3, 0.3), (-0.05, 0.12)
+#: A ventricular beat's complex has more than so many times the area that is usual in its recording.
+VENTRICULAR_AREA = 1.7
 #: Marks are put in order in chunks of so many samples.
 CHUNK_SAMPLES = 200_000
 
@@ -115,6 +119,48 @@ def annotated_beats(annotations: DataFrame, records: DataFrame) -> DataFrame:
     return with_rate(beats, records).select("patient_id", "sample_index", "sampling_rate", F.coalesce(origin, F.lit("other")).alias("origin"))
 
 
+def _complex_area(lead: str) -> Column:
+    """Mean distance of a beat's complex from its baseline in one lead; 0 without amplitudes.
+
+    The baseline is the median around the beat. Amplitudes are added in order of
+    position, so their order in storage doesn't matter.
+    """
+    within = F.filter("samples", lambda x: x[lead].isNotNull())
+    total = F.aggregate(within, F.lit(0.0), lambda t, x: t + F.abs(x[lead] - F.col(f"baseline_{lead}")))
+    return F.when(F.size(within) > 0, total / F.size(within)).otherwise(0.0)
+
+
+def ventricular_beats(beats: DataFrame, signals: DataFrame) -> DataFrame:
+    """Whether each beat looks ventricular in the signal, for beats at whose position a sample is stored.
+
+    A beat that starts in the ventricles spreads slowly, so its complex is wide and
+    large. Its area over both leads is compared with the recording's own lower quartile,
+    so recordings with few leads, small amplitudes or many ectopic beats are judged alike;
+    where over three quarters of the beats are ventricular, they are taken for the usual
+    ones. ``beats`` gives ``patient_id``, ``sample_index`` and ``sampling_rate``; symbols play no
+    part. Null, NaN and infinite amplitudes are left out, and repeated positions count once.
+    """
+    low, high = (F.floor(F.greatest("sampling_rate", F.lit(0)) * s).cast("long") for s in BEAT_SPAN_S)
+    places = beats.select(
+        "patient_id", F.col("sample_index").alias("peak"), "sampling_rate", F.explode(F.sequence(low, high)).alias("offset")
+    ).withColumn("sample_index", F.col("peak") + F.col("offset"))
+    finite = lambda c: F.max(F.when(F.abs(F.col(c)) < float("inf"), F.col(c))).alias(c)
+    stored = signals.groupBy("patient_id", "sample_index").agg(finite("channel_0"), finite("channel_1"))
+    in_complex = F.col("offset").between(*[F.col("sampling_rate") * s for s in COMPLEX_SPAN_S])
+    found = places.join(stored, ["patient_id", "sample_index"]).groupBy("patient_id", "peak").agg(
+        F.sort_array(F.collect_list(F.when(in_complex, F.struct("offset", "channel_0", "channel_1")))).alias("samples"),
+        F.median("channel_0").alias("baseline_channel_0"),
+        F.median("channel_1").alias("baseline_channel_1"),
+        F.bool_or(F.col("offset") == 0).alias("stored"),
+    )
+    area = _complex_area("channel_0") + _complex_area("channel_1")
+    # Rounded, so that a quartile holds a bounded number of different areas however long the recording is.
+    areas = found.where("stored").select("patient_id", F.col("peak").alias("sample_index"), F.round(area, 3).alias("area"))
+    usual = areas.groupBy("patient_id").agg(F.percentile("area", F.lit(0.25)).alias("usual"))
+    looks = F.col("area") > VENTRICULAR_AREA * F.col("usual")
+    return areas.join(usual, "patient_id").select("patient_id", "sample_index", looks.alias("is_ventricular"))
+
+
 def beat_runs(beats: DataFrame) -> DataFrame:
     """Longest sequences of successive beats of one origin: first and last position and number of beats.
 

@@ -171,3 +171,8 @@ def holter_report(spark: SparkSession, tables: str) -> DataFrame:
 def ectopic_strips(spark: SparkSession, tables: str, lead_in_s: int = 3, length_s: int = 10) -> DataFrame:
     """The two-lead signal strip around every ectopic run, for a clinician to look at."""
     return beats.ectopic_strips(beats.beat_runs(_beats(spark, tables)), signals(spark, tables), lead_in_s, length_s)
+
+
+def ventricular_beats(spark: SparkSession, tables: str) -> DataFrame:
+    """Which of the marked beats look ventricular in the signal, whatever their marks say."""
+    return beats.ventricular_beats(_beats(spark, tables), signals(spark, tables))

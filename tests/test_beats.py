@@ -109,3 +109,32 @@ def test_strips_are_complete(spark):
     assert found["P1"].channel_0 == [None, None, 0.8, 0.9, 1.0, 1.1, 1.2, 1.3]
     assert found["P1"].channel_1 == [None, None, -0.8, -0.9, 2.0, -1.1, -1.2, -1.3]
     assert found["P2"].channel_0 == [None] * 8
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_ventricular_beats_are_recognised(spark, folder):
+    """At least 85 % of the beats marked ventricular are recognised, and 85 % of those recognised are marked."""
+    tables = data_dir(folder)
+    marks = beats.annotated_beats(recordings.annotations(spark, tables), recordings.records(spark, tables))
+    stored = recordings.signals(spark, tables).select("patient_id", "sample_index").distinct()
+    truth = {(r.patient_id, r.sample_index): r.origin == "ventricular" for r in marks.join(stored, ["patient_id", "sample_index"]).collect()}
+    rows = recordings.ventricular_beats(spark, tables).collect()
+    found = {(r.patient_id, r.sample_index): r.is_ventricular for r in rows}
+    assert len(rows) == len(found) and set(found) == set(truth)
+    right = sum(found[k] and truth[k] for k in truth)
+    assert right >= 0.85 * sum(truth.values()) and right >= 0.85 * sum(found.values())
+
+
+def test_ventricular_shape_in_made_signals(spark):
+    size, peaks, wide = 40 * RATE, list(range(30, 3990, 80)), {190, 1070, 2030, 3950}
+    x = heartbeat(peaks, size)
+    for p in wide:
+        x[p : p + 12] += 1.5
+    rows = [("P1", i, float(v), math.nan) for i, v in enumerate(x) if i != peaks[5]]
+    rows += rows[100:900] + [("P1", peaks[7] + 1, math.inf, None), ("empty", 5, None, math.nan)]
+    random.Random(3).shuffle(rows)
+    signals = spark.createDataFrame(rows, "patient_id string, sample_index long, channel_0 double, channel_1 double")
+    marks = spark.createDataFrame([("P1", p, RATE) for p in peaks] + [("empty", 5, RATE), ("gone", 5, RATE)], "patient_id string, sample_index long, sampling_rate int")
+    found = {(r.patient_id, r.sample_index): r.is_ventricular for r in beats.ventricular_beats(marks, signals).collect()}
+    assert found == {("P1", p): p in wide for p in peaks if p != peaks[5]} | {("empty", 5): False}
+    assert beats.ventricular_beats(marks, signals.limit(0)).count() == 0
