@@ -71,5 +71,11 @@ class StreamSettings:
     trigger_interval: str = "10 seconds"
     max_rows_per_batch: int = 50_000
 
+    @property
+    def delay_us(self) -> int:
+        """The watermark delay in microseconds."""
+        amount, unit = self.watermark_delay.split()
+        return int(amount) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60}[unit] * 1_000_000
+
 
 DEFAULT_STREAM = StreamSettings()

@@ -39,7 +39,8 @@ def _direct_aggs() -> list[Column]:
     ]
 
 
-def _finish(df: DataFrame, spec: WindowSpec) -> DataFrame:
+def finished_features(df: DataFrame, spec: WindowSpec) -> DataFrame:
+    """The 13 feature columns from a window's aggregates and the set of its flagged symbols, ``_types``."""
     return df.select(
         "patient_id",
         "sample_count",
@@ -70,7 +71,7 @@ def streaming_window_features(samples: DataFrame, spec: WindowSpec = DEFAULT_WIN
     w = F.window("event_time", spec.duration, spec.slide)
     agg = samples.groupBy("patient_id", w.alias("w")).agg(*_direct_aggs())
     agg = agg.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end"))
-    return _finish(agg, spec)
+    return finished_features(agg, spec)
 
 
 def _tumbling(samples: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -79,7 +80,7 @@ def _tumbling(samples: DataFrame, spec: WindowSpec) -> DataFrame:
     agg = agg.withColumn("window_start", F.timestamp_micros(F.col("_ws"))).withColumn(
         "window_end", F.timestamp_micros(F.col("_ws") + F.lit(spec.size_us))
     )
-    return _finish(agg, spec)
+    return finished_features(agg, spec)
 
 
 def _merge_moments(acc: Column, x: Column) -> Column:
@@ -151,7 +152,7 @@ def _sliding(samples: DataFrame, spec: WindowSpec) -> DataFrame:
         F.timestamp_micros(F.col("_ws")).alias("window_start"),
         F.timestamp_micros(F.col("_ws") + F.lit(spec.size_us)).alias("window_end"),
     )
-    return _finish(out, spec)
+    return finished_features(out, spec)
 
 
 def window_features(samples: DataFrame, spec: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
