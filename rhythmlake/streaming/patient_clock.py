@@ -34,6 +34,8 @@ from rhythmlake.streaming.landing import LandingTables
 from rhythmlake.streaming.source import file_stream, spool_messages
 
 ARRIVAL = ["arrived", "topic", "partition", "offset"]
+#: What comes out of a micro-batch is a row for each of its patients, so few tasks store it, however many hold the state.
+STORING_TASKS = 4
 #: A patient's closed windows travel as JSON text, which keeps NaN and null apart.
 CLOSED = (
     "array<struct<start: bigint, sample_count: bigint, mean_channel_0: double, std_channel_0: double, min_channel_0: double,"
@@ -164,7 +166,7 @@ def start_ward(
     tables, lateness = DetectionTables(root), LandingTables(root).lateness
 
     def store(patients: DataFrame, batch_id: int) -> None:
-        patients = patients.persist()
+        patients = patients.repartition(STORING_TASKS).persist()
         try:
             late = patients.drop("closed").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             overwrite_partitions(late, lateness, ["batch_id"])
