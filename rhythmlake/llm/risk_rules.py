@@ -37,8 +37,6 @@ RISK, ERROR = 0.05, 0.05
 HIGHEST, STEP, LEVELS = 0.5, 0.8, 21
 #: A good text rejected weighs as much as so many poor ones.
 GOOD_WEIGHT = 10.0
-#: Only so many strata, those with most labelled texts, get cutoffs.
-MOST_STRATA = 1000
 RULES = ("symbols", "repeated_lines", "repeated_words", "word_length")
 
 
@@ -154,10 +152,9 @@ def choose_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR
     allowed = counts.withColumn("chance", chance).withColumn("use", use).where(
         (F.col("level") < LEVELS) & (F.col("chance") <= error / tests) & (F.col("use") > 0)
     )
-    best = allowed.groupBy("stratum", "rule").agg(F.max(F.struct("use", (-F.col("level")).alias("lenient"))).alias("best"), F.max("all_good").alias("all_good"))
+    best = allowed.groupBy("stratum", "rule").agg(F.max(F.struct("use", (-F.col("level")).alias("lenient"))).alias("best"))
     cutoff = F.get(levels, -F.col("best.lenient"))
-    chosen = best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", cutoff.alias("cutoff")))).alias("cutoffs"), F.max("all_good").alias("labelled"))
-    return chosen.orderBy(F.desc("labelled"), "stratum").limit(MOST_STRATA).select("stratum", "cutoffs")
+    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", cutoff.alias("cutoff")))).alias("cutoffs"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", keep: tuple[str, ...] | list[str] = ("doc_id",)) -> DataFrame:
@@ -180,7 +177,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", keep: tuple
     labels = labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     known = measured.where(~_base_failed()).select("doc_id", "stratum", "content", "shares").join(labels, "doc_id")
     known = known.groupBy("stratum", "content").agg(F.first("shares").alias("shares"), (F.max("label") == 1).alias("good"))
-    # At most MOST_STRATA rows.
+    # Few rows: only a stratum with some hundred different labelled texts can prove a cutoff.
     judged = measured.join(F.broadcast(choose_cutoffs(known)), "stratum", "left")
     broken = F.filter(F.array(*[F.lit(r) for r in RULES]), lambda rule: F.coalesce(F.try_element_at("shares", rule) > F.try_element_at("cutoffs", rule), F.lit(False)))
     return judged.select("row", *source.schema["figures"].dataType.names, _base_failed().alias("base_failed"), broken.alias("rejected_by"))

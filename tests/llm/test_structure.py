@@ -63,6 +63,17 @@ def test_cutoffs_keep_good_texts(spark):
     assert found["many"]["symbols"] < 0.1
 
 
+def test_every_stratum_gets_cutoffs(spark):
+    """However many strata there are, each one that can prove a cutoff has it."""
+    strata = 1100
+    rows = spark.range(strata * 60).select(
+        (F.col("id") % strata).cast("string").alias("stratum"),
+        F.create_map(F.lit("symbols"), F.when(F.col("id") < strata, 0.3).otherwise(0.0)).alias("shares"),
+        (F.col("id") >= strata).alias("good"),
+    )
+    assert risk_rules.choose_cutoffs(rows, risk=0.96).count() == strata
+
+
 def test_judging_odd_documents(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(0, 1), (0, 0), (None, 1), (1, None)], "doc_id long, label int")
