@@ -31,7 +31,7 @@ from rhythmlake.sinks.tables import overwrite_partitions
 from rhythmlake.sources.messages import classify_messages
 from rhythmlake.streaming.detection import DetectionTables, write_detection_batch
 from rhythmlake.streaming.landing import LandingTables
-from rhythmlake.streaming.source import file_stream, spool_messages
+from rhythmlake.streaming.source import file_stream, small_batches, spool_messages
 
 ARRIVAL = ["arrived", "topic", "partition", "offset"]
 #: What comes out of a micro-batch is a row for each of its patients, so few tasks store it, however many hold the state.
@@ -176,7 +176,9 @@ def start_ward(
 
     writer = patient_windows(raw, spec, settings).writeStream.queryName("ward").outputMode("append")
     writer = writer.option("checkpointLocation", tables.checkpoint).foreachBatch(store)
-    return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": settings.trigger_interval})).start()
+    writer = writer.trigger(**({"availableNow": True} if available_now else {"processingTime": settings.trigger_interval}))
+    with small_batches(raw.sparkSession):
+        return writer.start()
 
 
 def drain_ward(spark: SparkSession, messages: DataFrame, root: str, settings: StreamSettings = DEFAULT_STREAM) -> DetectionTables:
