@@ -4,7 +4,8 @@ Both are Kneser-Ney models of word pairs with shared backoff counts. Toxicity is
 mostly a few words in a long text, so log-likelihoods are compared passage by
 passage and divided by the passage's length: the document's strongest passages of
 1, 4 and 16 words make its score, through a logistic curve fitted on texts that the
-models hadn't seen.
+models hadn't seen. A second pair of models reads only the beginnings of words: inflected
+and compound forms of an insult are rare each, but begin alike.
 
 Words are runs of letters and digits with A-Z as a-z; those that few labelled texts
 hold count as one word. Tasks count the words and pairs of the labelled texts, so
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from rhythmlake.llm import kneser_ney
 from rhythmlake.llm.labelled import fit_logistic, in_fold, sample_labelled, sigmoid
-from rhythmlake.llm.spans import NOT_ALPHANUMERIC, Texts, annotate, find_words, lists, word_hashes
+from rhythmlake.llm.spans import NOT_ALPHANUMERIC, Texts, Words, annotate, find_words, lists, word_hashes
 from rhythmlake.session import shared_dir
 from rhythmlake.sources.tables import read_table
 
@@ -34,6 +35,8 @@ SAMPLE_ROWS = 4000
 #: Words that so many of these documents hold are told apart, the most frequent ones up to a limit; and so are pairs.
 LEAST_TEXTS, MOST_WORDS, MOST_PAIRS = 2, 100_000, 200_000
 PASSAGE_WORDS = (1, 4, 16)
+#: The models read whole words, and words cut to so many bytes.
+WORD_BYTES = (None, 5)
 THRESHOLD = 0.5
 #: The share of toxic documents that the scores assume.
 PRIOR = 0.1
@@ -43,14 +46,21 @@ OTHER, BEGINNING = 0, 1
 
 
 class ToxicityModel(NamedTuple):
-    vocabulary: np.ndarray
-    models: kneser_ney.ClassModels
+    """A vocabulary and models for each of ``WORD_BYTES``, and the curve's weights."""
+
+    vocabularies: list[np.ndarray]
+    models: list[kneser_ney.ClassModels]
     weights: np.ndarray
 
 
-def _numbered(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's number, the number of the word before it, and the texts' bounds."""
+def _words(texts: Texts, size: int | None) -> Words:
     found = find_words(texts, NOT_ALPHANUMERIC)
+    return found if size is None else found._replace(ends=np.minimum(found.ends, found.starts + size))
+
+
+def _numbered(texts: Texts, vocabulary: np.ndarray, size: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's number, the number of the word before it, and the texts' bounds."""
+    found = _words(texts, size)
     hashes = word_hashes(texts, found)
     word = np.full(len(hashes), OTHER)
     if len(vocabulary):
@@ -85,16 +95,19 @@ def strongest_passages(ratios: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def _features(texts: Texts, vocabulary: np.ndarray, models: kneser_ney.ClassModels) -> np.ndarray:
-    before, word, bounds = _numbered(texts, vocabulary)
-    return strongest_passages(kneser_ney.log_ratios(models, before, word), bounds)
+def _features(texts: Texts, vocabularies: list[np.ndarray], models: list[kneser_ney.ClassModels]) -> np.ndarray:
+    out = []
+    for size, vocabulary, own in zip(WORD_BYTES, vocabularies, models):
+        before, word, bounds = _numbered(texts, vocabulary, size)
+        out.append(strongest_passages(kneser_ney.log_ratios(own, before, word), bounds))
+    return np.concatenate(out, axis=1)
 
 
-def _vocabulary(sample: DataFrame) -> np.ndarray:
+def _vocabulary(sample: DataFrame, size: int | None = None) -> np.ndarray:
     """Hashes of the words to tell apart, in ascending order."""
 
     def words(texts: Texts) -> dict[str, object]:
-        found = find_words(texts, NOT_ALPHANUMERIC)
+        found = _words(texts, size)
         return {"words": _distinct(word_hashes(texts, found), found.bounds)}
 
     found = annotate(sample, words, T.StructType([T.StructField("words", T.ArrayType(T.LongType()))]), keep=["number"])
@@ -103,13 +116,13 @@ def _vocabulary(sample: DataFrame) -> np.ndarray:
     return np.sort(chosen.select("word").toArrow().column("word").to_numpy().view(np.uint64))
 
 
-def _pair_counts(sample: DataFrame, vocabulary: np.ndarray) -> list[kneser_ney.PairCounts]:
+def _pair_counts(sample: DataFrame, vocabulary: np.ndarray, size: int | None = None) -> list[kneser_ney.PairCounts]:
     """Counts without each of the folds, and at last those of all texts."""
     n = len(vocabulary) + BEGINNING + 1
     shared = sample.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pairs_of(texts: Texts) -> dict[str, object]:
-        before, word, bounds = _numbered(texts, shared.value)
+        before, word, bounds = _numbered(texts, shared.value, size)
         return {"pairs": _distinct(before * n + word, bounds)}
 
     found = annotate(sample, pairs_of, T.StructType([T.StructField("pairs", T.ArrayType(T.LongType()))]), keep=["label", "fold"])
@@ -144,24 +157,26 @@ def _pair_counts(sample: DataFrame, vocabulary: np.ndarray) -> list[kneser_ney.P
 def fit(sample: DataFrame) -> ToxicityModel:
     """Models from ``number``, ``text`` and 0/1 ``label``; the curve is fitted on folds left out of the counts."""
     sample = sample.withColumn("fold", F.pmod(F.xxhash64("number"), F.lit(FOLDS)))
-    vocabulary = _vocabulary(sample)
-    *parts, models = [kneser_ney.fit(counts) for counts in _pair_counts(sample, vocabulary)]
-    shared = sample.sparkSession.sparkContext.broadcast((vocabulary, parts))
+    vocabularies = [_vocabulary(sample, size) for size in WORD_BYTES]
+    fitted_models = [[kneser_ney.fit(counts) for counts in _pair_counts(sample, v, size)] for size, v in zip(WORD_BYTES, vocabularies)]
+    *parts, models = [list(part) for part in zip(*fitted_models)]
+    shared = sample.sparkSession.sparkContext.broadcast((vocabularies, parts))
+    n_features = len(WORD_BYTES) * len(PASSAGE_WORDS)
 
     def unseen(texts: Texts) -> dict[str, object]:
-        vocabulary, parts = shared.value
-        features = np.stack([_features(texts, vocabulary, part) for part in parts], axis=1)
-        return {"features": lists(features.ravel(), FOLDS * len(PASSAGE_WORDS) * np.arange(len(features) + 1))}
+        vocabularies, parts = shared.value
+        features = np.stack([_features(texts, vocabularies, part) for part in parts], axis=1)
+        return {"features": lists(features.ravel(), FOLDS * n_features * np.arange(len(features) + 1))}
 
     found = annotate(sample, unseen, T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))]), keep=["label", "fold"])
     made = found.select("row.*", "features").toArrow()
-    features = made.column("features").combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, len(PASSAGE_WORDS))
+    features = made.column("features").combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, n_features)
     features = features[np.arange(len(features)), made.column("fold").to_numpy()]
-    return ToxicityModel(vocabulary, models, fit_logistic(features, made.column("label").to_numpy().astype(float), PRIOR))
+    return ToxicityModel(vocabularies, models, fit_logistic(features, made.column("label").to_numpy().astype(float), PRIOR))
 
 
 def score_texts(texts: Texts, model: ToxicityModel) -> np.ndarray:
-    return sigmoid(_features(texts, model.vocabulary, model.models) @ model.weights[:-1] + model.weights[-1])
+    return sigmoid(_features(texts, model.vocabularies, model.models) @ model.weights[:-1] + model.weights[-1])
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] | list[str] = ("doc_id",)) -> DataFrame:

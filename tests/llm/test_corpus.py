@@ -209,6 +209,14 @@ def test_toxic_expression_of_ordinary_words(spark):
     assert scores[1] > 0.5 > scores[0]
 
 
+def test_inflected_insult(spark):
+    """Each toxic text holds another form of one word (a made-up insult), so no form is known beforehand."""
+    form = lambda i: "grumbl" + "".join("aeioumnrst"[int(c)] for c in f"{i:04d}")
+    model = toxicity.fit(labelled(spark, [(prose(i, 60) + f" {form(i)} " * (i % 2) + prose(i + 1, 5), i % 2) for i in range(400)]))
+    scores = toxicity.score_texts(text_bytes(pa.array([prose(1000, 50), prose(1001, 50) + " " + form(7777)])), model)
+    assert scores[1] > 0.5 > scores[0]
+
+
 def test_pair_models_follow_the_formula(spark):
     """Counts from tasks and the probabilities made of them, against plain dictionaries."""
     chosen = random.Random(4)
