@@ -144,6 +144,22 @@ def test_packing_round_trip(spark):
     assert len({p.sequence_id for p in pieces}) == len(pieces)
 
 
+def test_units_are_encoded_once_and_as_in_their_words():
+    path = binary_packing.default_tokenizer()
+    tokenizer = binary_packing._tokenizer(path)
+    # Made-up mixtures of what may join its neighbours: apostrophes, accents, letters that change their length, special tokens.
+    parts = [*"aSt1,.'<|>- \n\x00\x1c\xa0", *"\u00c9\u00df\u00d7\u0130\u212a\u03a3\u0301\u0338\u4e2d", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    draw = np.random.default_rng(3)
+    texts = ["".join(draw.choice(parts, draw.integers(0, 20))) for _ in range(3000)]
+    ids, bounds = binary_packing.encode(path, text_bytes(pa.array(texts)))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+
+    binary_packing.encode(path, text_bytes(pa.array(["some plain words 12 , . ! ;"])))
+    known = len(binary_packing._KNOWN[path].hashes)
+    binary_packing.encode(path, text_bytes(pa.array(["Some, plain. WORDS! 21;"])))
+    assert len(binary_packing._KNOWN[path].hashes) == known
+
+
 def test_prepared_corpus_holds_its_token_ids(spark):
     tokenizer = binary_packing._tokenizer(binary_packing.default_tokenizer())
     text = prose(4, 50)
