@@ -135,7 +135,7 @@ def cut_repeats(texts: Texts, earlier: list[np.ndarray | None]) -> tuple[list[st
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as ``row``, its ``cleaned`` text, and its ``n_lines`` and ``n_removed`` lines."""
+    """Each row's columns but for its text as ``row``, its ``cleaned`` text, and its ``n_lines`` and ``n_removed`` lines."""
     # One number that sorts by id and then by text: numbers are aggregated by hashing, structs only by sorting.
     number = F.coalesce(docs["doc_id"].cast("decimal(20,0)"), F.lit(str(2**63)).cast("decimal(20,0)"))
     key = (number * F.lit(2**32).cast("decimal(10,0)") + F.hash(docs["text"])).cast("decimal(38,0)")
@@ -146,7 +146,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = places.groupBy("window").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
     later = places.join(repeated.select("window", "first"), "window").where("key > first")
     earlier = later.groupBy("key").agg(F.collect_set("window").alias("earlier"))
-    joined = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).join(earlier, "key", "left")
+    row = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row")
+    joined = docs.select(row, "text", key.alias("key")).join(earlier, "key", "left")
 
     schema = T.StructType(
         [
@@ -156,7 +157,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             T.StructField("n_removed", T.LongType()),
         ]
     )
-    return joined.select("row", "row.text", "earlier").mapInArrow(_cleaned, schema)
+    return joined.select("row", "text", "earlier").mapInArrow(_cleaned, schema)
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import corpus_pipeline
 from rhythmlake.llm import binary_packing, gated_network, kneser_ney, language, quality, recurrent_lm, toxicity
@@ -22,7 +23,7 @@ from rhythmlake.llm.personal_data import find_spans
 from rhythmlake.llm.phrase_fingerprint import fingerprints, likeness, phrase_ends
 from rhythmlake.llm.recurrent_lm import score_documents
 from rhythmlake.llm.repeated_lines import remove_repeats, without_repeats
-from rhythmlake.llm.spans import WHITE, find_words, hash_spans, text_bytes
+from rhythmlake.llm.spans import WHITE, annotate, find_words, hash_spans, text_bytes
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -131,6 +132,16 @@ def test_near_duplicate_groups(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(group))
 
 
+def test_texts_are_sent_to_python_once(spark):
+    docs = documents(spark, [prose(1, 40), None, ""])
+    fields = T.StructType([T.StructField("n_bytes", T.LongType())])
+    seen = annotate(docs, lambda texts: {"n_bytes": np.diff(texts.offsets)}, fields, keep=docs.columns)
+    assert sorted((r.row.text or "", r.n_bytes) for r in seen.collect()) == [("", 0), ("", 0), (prose(1, 40), len(prose(1, 40)))]
+    for found in (seen, remove_repeats(docs)):
+        sent = found._jdf.queryExecution().optimizedPlan().children().apply(0).schema().simpleString()
+        assert sent.count("text:string") == 1
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = binary_packing._tokenizer(path)
