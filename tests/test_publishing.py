@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from rhythmlake.operators.recordings import record_messages
+from rhythmlake.operators.recordings import in_patient_order, record_messages
 from rhythmlake.sinks.messages import publish_messages, send_messages
 
 
@@ -42,3 +42,12 @@ def test_messages_are_stored_counted_and_sent_in_order(spark, scratch):
 
 def test_nothing_to_publish(spark, scratch):
     assert publish_messages(messages(spark, 0), f"{scratch}/out").count() == 0
+
+
+def test_encoded_messages_are_not_shuffled(spark):
+    made = messages(spark, 50)
+    ordered = in_patient_order(made, 3)
+    moved = ordered._jdf.queryExecution().optimizedPlan().children().apply(0).schema().simpleString()
+    assert "sample_index" in moved and "value" not in moved
+    assert ordered.schema == made.schema
+    assert ordered.collect() == made.orderBy("patient_id", "sample_index").collect()
