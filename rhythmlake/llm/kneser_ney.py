@@ -16,6 +16,8 @@ import numpy as np
 WORD_DISCOUNT, PAIR_DISCOUNT = 2.0, 5.0
 #: Texts that speak for the next level after every first word, so that a class with few texts isn't sure of its pairs.
 PRIOR_TEXTS = 100.0
+#: By how many standard deviations a count must differ from a chance split between the classes to tell them apart.
+LEAST_DEVIATIONS = 4.0
 
 
 class PairCounts(NamedTuple):
@@ -43,6 +45,26 @@ class ClassModels(NamedTuple):
     own: np.ndarray
 
 
+def _differ(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Whether each column's split between the classes is farther from ``shares`` than chance explains."""
+    both = counts.sum(0)
+    return np.abs(counts[1] - both * shares[1]) > LEAST_DEVIATIONS * np.sqrt(both * shares[0] * shares[1])
+
+
+def without_chance(counts: PairCounts) -> PairCounts:
+    """Counts in which only what one class clearly prefers tells the classes apart.
+
+    A fixed discount leaves many pairs just above it in one class and just below
+    it in the other, the more the larger the sample: ordinary pairs, and those of
+    phrases that recur in a dozen texts. Such pairs are left out, and such words
+    are divided between the classes like all words.
+    """
+    words = counts.before.sum(1) / max(counts.before.sum(), 1)
+    before = np.where(_differ(counts.before, words), counts.before, np.outer(words, counts.before.sum(0)))
+    telling = _differ(counts.texts, counts.after.sum(1) / max(counts.after.sum(), 1))
+    return counts._replace(before=before, pairs=counts.pairs[telling], texts=counts.texts[:, telling])
+
+
 def fit(counts: PairCounts) -> ClassModels:
     """Both classes' models by the same rule. Each sums to 1 over the second words, whatever the first."""
     n = len(counts.shared)

@@ -5,7 +5,8 @@ mostly a few words in a long text, so log-likelihoods are compared passage by
 passage and divided by the passage's length: the document's strongest passages of
 1, 4 and 16 words make its score, through a logistic curve fitted on texts that the
 models hadn't seen. A second pair of models reads only the beginnings of words: inflected
-and compound forms of an insult are rare each, but begin alike.
+and compound forms of an insult are rare each, but begin alike. Words and pairs that
+differ between the classes by no more than chance don't speak for either.
 
 Words are runs of letters and digits with A-Z as a-z; those that few labelled texts
 hold count as one word. Tasks count the words and pairs of the labelled texts, so
@@ -158,7 +159,9 @@ def fit(sample: DataFrame) -> ToxicityModel:
     """Models from ``number``, ``text`` and 0/1 ``label``; the curve is fitted on folds left out of the counts."""
     sample = sample.withColumn("fold", F.pmod(F.xxhash64("number"), F.lit(FOLDS)))
     vocabularies = [_vocabulary(sample, size) for size in WORD_BYTES]
-    fitted_models = [[kneser_ney.fit(counts) for counts in _pair_counts(sample, v, size)] for size, v in zip(WORD_BYTES, vocabularies)]
+    fitted_models = [
+        [kneser_ney.fit(kneser_ney.without_chance(counts)) for counts in _pair_counts(sample, v, size)] for size, v in zip(WORD_BYTES, vocabularies)
+    ]
     *parts, models = [list(part) for part in zip(*fitted_models)]
     shared = sample.sparkSession.sparkContext.broadcast((vocabularies, parts))
     n_features = len(WORD_BYTES) * len(PASSAGE_WORDS)

@@ -244,6 +244,31 @@ def test_inflected_insult(spark):
     assert scores[1] > 0.5 > scores[0]
 
 
+def test_phrases_that_recur_in_both_classes(spark):
+    """By chance more toxic texts than others hold each phrase; an insult (a made-up one) still outweighs them."""
+    phrases = [" ".join(f"p{k}x{i}" for i in range(6)) for k in range(15)]
+    rows = []
+    for i in range(600):
+        # Each phrase stands in 20 toxic texts and in 5 others.
+        phrase = phrases[i // 2 % 15] if i % 2 or i < 150 else ""
+        rows.append((f"{prose(i, 40)} {phrase} {prose(i + 1000, 10)}" + " grumblehead" * (i % 2) + f" {prose(i + 2000, 10)}", i % 2))
+    model = toxicity.fit(labelled(spark, rows))
+    quoting = [f"{prose(i + 5000, 40)} {phrase} {prose(i + 6000, 20)}" for i, phrase in enumerate(phrases)]
+    insulting = [f"{prose(i + 7000, 40)} grumblehead {prose(i + 8000, 20)}" for i in range(20)]
+    scores = toxicity.score_texts(text_bytes(pa.array(quoting + insulting)), model)
+    assert max(scores[:15]) < 0.5 < min(scores[15:])
+
+
+def test_only_clear_differences_tell_classes_apart():
+    before = np.array([[50.0, 6, 44, 0], [50.0, 14, 6, 30]])
+    pairs = np.array([1, 2, 3, 7])
+    texts = np.array([[4.0, 0, 50, 46], [11.0, 40, 50, 9]])
+    counts = kneser_ney.PairCounts(before, before.sum(0), np.array([[100.0, 0, 0, 0], [100.0, 10, 0, 0]]), pairs, texts)
+    got = kneser_ney.without_chance(counts)
+    assert got.pairs.tolist() == [2, 7] and got.texts.tolist() == [[0, 46], [40, 9]]
+    assert got.before.tolist() == [[50, 10, 44, 0], [50, 10, 6, 30]]
+
+
 def test_pair_models_follow_the_formula(spark):
     """Counts from tasks and the probabilities made of them, against plain dictionaries."""
     chosen = random.Random(4)
